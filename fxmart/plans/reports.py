@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxmart.functions import dates
 from fxmart.functions.quotes import DIGITS, KEPT_CODES
@@ -122,7 +123,7 @@ def feed_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_coverage(_t(spark, root, "feeds"), _t(spark, root, "raw_quotes"), _t(spark, root, "rates"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_strip(s: pd.Series) -> pd.Series:
     """NFC form with leading and trailing white space removed (Python's notion of white space)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip())
