@@ -12,11 +12,16 @@ TABLES = ["currencies", "feeds", "rate_docs", "raw_quotes", "rates", "weekly_sto
 RUN_TIME_COLUMNS = {"loaded_at", "version", "landed_at"}
 
 
-def duck(root: str, sql: str):
+def duck(root: str, sql: str, replace=()):
+    """Run ``sql`` with the tables as views; ``replace`` is a list of (table, statement) applied in order."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for i, (t, stmt) in enumerate(replace):
+        con.execute(f"CREATE TABLE {t}_{i} AS {stmt}")
+        con.execute(f"DROP VIEW IF EXISTS {t}")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM {t}_{i}")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -52,11 +57,11 @@ def _close(a, b):
     return a == b
 
 
-def assert_same(spark_df, root: str, sql: str, drop=RUN_TIME_COLUMNS):
+def assert_same(spark_df, root: str, sql: str, drop=RUN_TIME_COLUMNS, replace=()):
     """The Spark result and the DuckDB statement hold the same multiset of rows."""
     cols = [c for c in spark_df.columns if c not in drop]
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
-    dcols, drows = duck(root, sql)
+    dcols, drows = duck(root, sql, replace)
     idx = [dcols.index(c) for c in cols]
     want = [tuple(_norm(r[i]) for i in idx) for r in drows]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
