@@ -184,8 +184,13 @@ def incremental_replay_job(spark: SparkSession, root: str, start="2024-06-01", e
 
 
 def _trunc4(x) -> "F.Column":
-    """A double truncated toward zero to 4 places, as decimal(10,4)."""
-    d = x.cast("decimal(38,18)")
+    """A double truncated toward zero to 4 places, as decimal(10,4).
+
+    The double is first rounded to 8 places: a mean of 4-place rates is often
+    exactly a 4-place value, and summing doubles can land a hair below it,
+    which a bare truncation would turn into a lost tick.
+    """
+    d = F.round(x.cast("decimal(38,18)"), 8)
     return F.when(d >= 0, F.floor(d, 4)).otherwise(F.ceil(d, 4)).try_cast("decimal(10,4)")
 
 
