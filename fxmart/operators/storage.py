@@ -43,10 +43,23 @@ def cluster(df: DataFrame, keys) -> DataFrame:
 
     Range partitioning splits a hot key range across several tasks, unlike a
     hash repartition, and the sort gives tight Parquet min/max statistics.
+    It samples its input first, so use it on stored data, not on a plan that
+    would be computed twice.
     """
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def rebalance_for_write(df: DataFrame, partition_col: str, order) -> DataFrame:
+    """Group rows by output partition without a sampling pass, then sort by ``order``.
+
+    The ``rebalance`` hint lets adaptive execution coalesce small partitions
+    and split a partition that is too large into several tasks, so one hot
+    month never lands in one task; each task's rows are sorted by series and
+    date for tight Parquet statistics.
+    """
+    return df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *order)
+
+
 def _writer(df: DataFrame, mode: str):
     return df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
 
@@ -54,7 +67,7 @@ def _writer(df: DataFrame, mode: str):
 def write_table(df: DataFrame, path: str, schema: T.StructType, day_col: str, order, mode="overwrite") -> None:
     """Write ``df`` conformed to ``schema``, month-partitioned by ``day_col`` and clustered by ``order``."""
     out = with_partition(conform(df, schema), day_col)
-    out = cluster(out, [PART_COL, *order])
+    out = rebalance_for_write(out, PART_COL, order)
     _writer(out, mode).partitionBy(PART_COL).parquet(path)
 
 
@@ -69,6 +82,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def existing_partitions(spark: SparkSession, path: str) -> set[str]:
+    """Month partitions present in the table at ``path``, as 'YYYY-MM-DD' strings (one listing)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return set()
+    prefix = f"{PART_COL}="
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return {n[len(prefix):] for n in names if n.startswith(prefix)}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, day_col: str = None, start=None, end=None) -> DataFrame:
     """Read a stored table, pruning month partitions when day bounds are given."""
     df = spark.read.schema(_stored_schema(schema)).parquet(path)
@@ -124,7 +148,8 @@ def replace_keys(
 
     ``replaced`` holds the key columns that are replaced whole (for rates,
     ``feed_id`` and ``rate_date``); a key with no new rows is emptied. Rows of
-    other keys are kept as they are. ``stage`` must be a fresh folder.
+    other keys are kept as they are. ``new_rows`` must belong to replaced
+    keys. ``stage`` must be a fresh folder.
     """
     key_cols = replaced.columns
     replaced = replaced.distinct()
@@ -135,22 +160,26 @@ def replace_keys(
     ]
     if not months:
         return
-    current = None
-    if table_exists(spark, path):
-        current = (
-            spark.read.schema(_stored_schema(schema))
-            .parquet(path)
-            .where(F.col(PART_COL).isin(months))
-            .select(*schema.names)
-        )
-    merged = conform(new_rows, schema)
-    if current is not None:
-        kept = current.join(replaced, key_cols, "left_anti")
-        merged = conform(kept, schema).unionByName(merged)
+    # New rows belong to replaced keys; never let one reach a month that is not rewritten.
+    new_rows = new_rows.where(F.trunc(F.col(day_col), "month").isin(months))
+    existing = existing_partitions(spark, path)
+    touched = [m for m in months if str(m) in existing]
+    if not touched:
+        # No affected month holds rows yet: nothing is read back, so write in place.
+        write_table(new_rows, path, schema, day_col, order, mode="overwrite")
+        return
+    current = (
+        spark.read.schema(_stored_schema(schema))
+        .parquet(path)
+        .where(F.col(PART_COL).isin(touched))
+        .select(*schema.names)
+    )
+    kept = current.join(replaced, key_cols, "left_anti")
+    merged = conform(kept, schema).unionByName(conform(new_rows, schema))
     write_table(merged, stage, schema, day_col, order, mode="overwrite")
     staged = spark.read.schema(_stored_schema(schema)).parquet(stage)
-    present = {r[0] for r in staged.select(PART_COL).distinct().collect()}
+    present = {str(r[0]) for r in staged.select(PART_COL).distinct().collect()}
     _writer(staged.select(*schema.names, PART_COL), "overwrite").partitionBy(PART_COL).parquet(path)
-    emptied = [m for m in months if m not in present]
-    if emptied and current is not None:
+    emptied = [m for m in touched if str(m) not in present]
+    if emptied:
         _clear_partitions(spark, path, schema, emptied)

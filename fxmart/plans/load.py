@@ -76,17 +76,20 @@ class LoadResult:
 
 
 def validate_rates(rows: DataFrame, currencies: DataFrame | None = None) -> None:
-    """Refuse rows that would break the rates keys (or reference unknown codes)."""
+    """Refuse rows that would break the rates keys (repeated or NULL keys, unknown codes).
+
+    One aggregate over the rows, with the dimension joined by broadcast.
+    """
+    key = ["feed_id", "rate_date", "char_code"]
+    counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    bad = (F.col("rows") > 1) | F.col("feed_id").isNull() | F.col("rate_date").isNull() | F.col("char_code").isNull()
     if currencies is not None:
-        bad = quality.rates_integrity(rows, currencies)
-    else:
-        key = ["feed_id", "rate_date", "char_code"]
-        counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
-        bad = counted.where(
-            (F.col("rows") > 1) | F.col("feed_id").isNull() | F.col("rate_date").isNull() | F.col("char_code").isNull()
-        )
-    if not bad.isEmpty():
-        sample = [r.asDict() for r in bad.limit(5).collect()]
+        dim = quality.dimension_codes(currencies)
+        counted = counted.join(dim, F.col("char_code") == F.col("_dim_code"), "left")
+        bad = bad | (F.col("char_code").isNotNull() & F.col("_dim_code").isNull())
+    violations = counted.where(bad)
+    if not violations.isEmpty():
+        sample = [r.asDict() for r in violations.limit(5).collect()]
         raise ValueError(f"rates rows violate the table's keys, nothing written: {sample}")
 
 
@@ -185,14 +188,18 @@ def refresh_volatility(
     zone = series.where(F.col("rate_date") >= F.col("since"))
     recomputed = marts.volatility(context.unionByName(zone).drop("since"), at, n)
     recomputed = recomputed.join(since, "feed_id").where(F.col("rate_date") >= F.col("since")).drop("since")
-    stale = (
-        storage.read_table(spark, mart_path, schemas.VOLATILITY)
-        .join(since, "feed_id")
-        .where(F.col("rate_date") >= F.col("since"))
-        .select(*schemas.VOLATILITY_KEY)
-    ) if storage.table_exists(spark, mart_path) else None
+    # written once: both the replaced keys and the new rows are read from this copy
+    recomputed_path = f"{work}/volatility_rows"
+    recomputed.write.mode("overwrite").parquet(recomputed_path)
+    recomputed = spark.read.schema(schemas.VOLATILITY).parquet(recomputed_path)
     keys = recomputed.select(*schemas.VOLATILITY_KEY)
-    if stale is not None:
+    if storage.table_exists(spark, mart_path):
+        stale = (
+            storage.read_table(spark, mart_path, schemas.VOLATILITY)
+            .join(since, "feed_id")
+            .where(F.col("rate_date") >= F.col("since"))
+            .select(*schemas.VOLATILITY_KEY)
+        )
         keys = keys.unionByName(stale)
     keys_path = f"{work}/volatility_keys"
     keys.distinct().write.mode("overwrite").parquet(keys_path)
