@@ -295,27 +295,29 @@ def largest_moves_job(spark: SparkSession, root: str) -> DataFrame:
 def cross_rates(rates: DataFrame) -> DataFrame:
     """Cross rates between every ordered pair of codes quoted by a feed on the same day.
 
-    An equi-join on (feed_id, rate_date): the key of ``rates`` allows at most
-    one row per code in a feed-day, so a group holds at most the eight kept
-    codes and the pairs per group are bounded.
+    The key of ``rates`` allows one row per code in a feed-day, and rates hold
+    only the kept codes, so a feed-day has at most eight quotes. They are
+    gathered per feed-day in one shuffle and the pairs are expanded in place,
+    instead of a self-join that would shuffle the table twice.
     """
     quoted = rates.where(F.col("rate_per_unit") > 0).select(
-        "feed_id", "rate_date", "char_code", "rate_per_unit"
+        "feed_id", "rate_date", F.struct(F.col("char_code").alias("code"), F.col("rate_per_unit").cast("double").alias("rate")).alias("q")
     )
-    base = quoted.select(
-        "feed_id", "rate_date", F.col("char_code").alias("base_code"), F.col("rate_per_unit").alias("base_rate")
-    )
-    quote = quoted.select(
-        "feed_id", "rate_date", F.col("char_code").alias("quote_code"), F.col("rate_per_unit").alias("quote_rate")
-    )
-    pairs = base.join(quote, ["feed_id", "rate_date"]).where(F.col("base_code") != F.col("quote_code"))
-    return pairs.select(
-        "feed_id",
-        "rate_date",
-        "base_code",
-        "quote_code",
-        (F.col("base_rate").cast("double") / F.col("quote_rate").cast("double")).alias("cross_rate"),
+    day = quoted.groupBy("feed_id", "rate_date").agg(F.collect_list("q").alias("qs"))
+    pairs = F.flatten(
+        F.transform(
+            "qs",
+            lambda a: F.transform(
+                F.filter("qs", lambda b: b["code"] != a["code"]),
+                lambda b: F.struct(
+                    a["code"].alias("base_code"),
+                    b["code"].alias("quote_code"),
+                    (a["rate"] / b["rate"]).alias("cross_rate"),
+                ),
+            ),
+        )
     )
+    return day.select("feed_id", "rate_date", F.inline(pairs))
 
 
 def cross_rates_job(spark: SparkSession, root: str) -> DataFrame:
