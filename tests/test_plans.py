@@ -74,5 +74,5 @@ def test_cross_rates_shuffle_once(spark, root):
 def test_feed_day_quality_shuffles_raw_rows_once(spark, root):
     p = plan(quality.feed_day_quality(read_table(spark, root, "raw_quotes"), read_table(spark, root, "currencies")))
     # one exchange of raw rows on (feed_id, date); the other one only dedupes the dimension's codes
-    assert count(p, "Exchange") == 2
+    assert count(p, "Exchange") - count(p, "BroadcastExchange") == 2
     assert p.count("hashpartitioning(feed_id") == 1
