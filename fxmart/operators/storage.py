@@ -94,7 +94,12 @@ def existing_partitions(spark: SparkSession, path: str) -> set[str]:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, day_col: str = None, start=None, end=None) -> DataFrame:
-    """Read a stored table, pruning month partitions when day bounds are given."""
+    """Read a stored table, pruning month partitions when day bounds are given.
+
+    A table nothing was written to yet reads as empty.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(_stored_schema(schema)).parquet(path)
     if start is not None:
         s = F.lit(start).cast("date")

@@ -205,3 +205,18 @@ def test_learned_model_matches_brute_force(spark, sf001):
     scored = anomaly_model.learned_anomaly_model_job(spark, sf001).collect()
     flagged = sum(1 for r in scored if r.is_anomaly)
     assert 0 < flagged < 0.05 * len(scored)
+
+
+def test_saved_documents_keep_their_encoding(spark):
+    # a document made up for the test, saved as windows-1251 bytes
+    folder = tempfile.mkdtemp(prefix="fxmart-saved-")
+    text = '<?xml version="1.0" encoding="windows-1251"?>\n<ValCurs Date="02.12.2026"><Valute><CharCode>EUR</CharCode><Nominal>1</Nominal><Name>Евро</Name><Value>90,5000</Value></Valute></ValCurs>'
+    with open(os.path.join(folder, "2026-12-02.xml"), "wb") as f:
+        f.write(text.encode("windows-1251"))
+    docs = xml.read_saved_documents(spark, folder).withColumn("http_status", xml.F.lit(200))
+    rows = xml.explode_quotes(xml.landable(docs), []).collect()
+    assert [(r.CharCode, r.Name, r.Value) for r in rows] == [("EUR", "Евро", "90,5000")]
+
+
+def test_empty_load_reads_as_empty_table(spark, sf001):
+    assert load.load_day_job(spark, sf001, day="1990-01-01").count() == 0
