@@ -38,17 +38,6 @@ def with_partition(df: DataFrame, day_col: str) -> DataFrame:
     return df.withColumn(PART_COL, F.trunc(F.col(day_col), "month"))
 
 
-def cluster(df: DataFrame, keys) -> DataFrame:
-    """Range-partition and sort by ``keys`` so files are ordered by series and date.
-
-    Range partitioning splits a hot key range across several tasks, unlike a
-    hash repartition, and the sort gives tight Parquet min/max statistics.
-    It samples its input first, so use it on stored data, not on a plan that
-    would be computed twice.
-    """
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
 def rebalance_for_write(df: DataFrame, partition_col: str, order) -> DataFrame:
     """Group rows by output partition without a sampling pass, then sort by ``order``.
 

@@ -32,14 +32,24 @@ def stamp(at: _dt.datetime | str | None = None) -> Column:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A local-mode session runs every executor in one JVM on one machine, so
+    when it has no checkpoint folder a fresh local one is set for it. A
+    cluster session must name a folder every executor can reach.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fxmart-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
