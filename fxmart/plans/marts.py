@@ -372,3 +372,39 @@ def approx_return_quantiles(rates: DataFrame, accuracy: int = 10_000) -> DataFra
 def approx_return_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_return_quantiles(_rates(spark, root))
 
+
+
+def feed_outliers(rates: DataFrame, feeds: DataFrame, threshold_pct: float = 5.0, min_feeds: int = 3, accuracy: int = 10_000) -> DataFrame:
+    """Each feed's quote against the consensus of all feeds quoting the same code, on the same day,
+    in the same base currency.
+
+    The consensus is the median per-unit rate (``percentile_approx``, a
+    mergeable sketch, so a code quoted by every feed is combined map-side).
+    The consensus table has one row per base currency, code and day -- the
+    calendar and the code lists bound it -- and is joined back to the quotes.
+    A quote is an outlier when it is more than ``threshold_pct`` percent off
+    the consensus of at least ``min_feeds`` feeds.
+    """
+    quotes = rates.where(F.col("rate_per_unit") > 0).join(feeds.select("feed_id", "base_code"), "feed_id")
+    group = ["base_code", "char_code", "rate_date"]
+    consensus = quotes.groupBy(*group).agg(
+        F.percentile_approx(F.col("rate_per_unit"), 0.5, accuracy).alias("consensus_rate"),
+        F.count(F.lit(1)).alias("feeds"),
+    )
+    out = quotes.join(consensus, group)
+    deviation = (F.col("rate_per_unit").cast("double") / F.col("consensus_rate").cast("double") - 1.0) * 100.0
+    return out.select(
+        "feed_id",
+        "base_code",
+        F.col("char_code").alias("currency_code"),
+        "rate_date",
+        "rate_per_unit",
+        F.col("consensus_rate").cast(schemas.RATE).alias("consensus_rate"),
+        "feeds",
+        deviation.alias("deviation_pct"),
+        ((F.abs(deviation) > threshold_pct) & (F.col("feeds") >= min_feeds)).alias("is_outlier"),
+    )
+
+
+def feed_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_outliers(_rates(spark, root), read_table(spark, root, "feeds"))
