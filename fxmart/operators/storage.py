@@ -99,6 +99,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, day_col: st
     return df.select(*schema.names)
 
 
+def read_months(spark: SparkSession, path: str, schema: T.StructType, months) -> DataFrame:
+    """Read only the given month partitions (dates of the months' first days)."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(_stored_schema(schema)).parquet(path)
+    return df.where(F.col(PART_COL).isin(list(months))).select(*schema.names)
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType, day_col: str, order) -> None:
     """Rebuild a table in full."""
     write_table(df, path, schema, day_col, order, mode="overwrite")

@@ -55,8 +55,8 @@ def _run_in_two_steps(spark, work, run):
 
 
 def test_weekly_restart_with_late_rows(spark, sf001, split_rates):
-    mart = f"{split_rates}/weekly"
-    _run_in_two_steps(spark, split_rates, lambda s: smarts.maintain_weekly(spark, s, mart, f"{split_rates}/wstate"))
+    mart, hist = f"{split_rates}/weekly", f"{split_rates}/whist"
+    _run_in_two_steps(spark, split_rates, lambda s: smarts.maintain_weekly(spark, s, mart, hist, f"{split_rates}/wstate"))
     assert_same(storage.read_table(spark, mart, schemas.WEEKLY), sf001, reference_sql("weekly_rates"))
 
 
