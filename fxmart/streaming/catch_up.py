@@ -27,6 +27,13 @@ def file_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
     return reader.parquet(folder)
 
 
+def _written(spark: SparkSession, batch: DataFrame, path: str, schema) -> DataFrame:
+    """Write a micro-batch once and read it back, so the handler's several actions
+    do not each re-read the source files."""
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _newer_than_applied(spark: SparkSession, candidates: DataFrame, applied_path: str, order_cols) -> DataFrame:
     """Keep candidate feed-days whose (order_cols) is newer than what was applied before."""
     from fxmart.operators.storage import table_exists
@@ -71,6 +78,7 @@ def load_catch_up(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
+        batch = _written(spark, batch, f"{work}/input", schemas.RAW_QUOTES)
         latest = batch.withColumn(
             "_last", F.max("landed_at").over(Window.partitionBy(*FEED_DAY))
         ).where(F.col("landed_at") == F.col("_last")).drop("_last")
@@ -109,6 +117,7 @@ def document_catch_up(spark: SparkSession, fetches: DataFrame, landing_path: str
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
+        batch = _written(spark, batch, f"{work}/input", schemas.RATE_DOCS)
         chosen = documents.latest_landable(batch)
         chosen_path = f"{work}/chosen"
         _newer_than_applied(spark, chosen, f"{state}/applied", ["fetched_at", "doc_id"]).write.mode(
