@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxmart import schemas, session
+from fxmart.operators import storage
 from fxmart.plans import documents, load
 from fxmart.sources import xml
 
@@ -36,9 +37,7 @@ def _written(spark: SparkSession, batch: DataFrame, path: str, schema) -> DataFr
 
 def _newer_than_applied(spark: SparkSession, candidates: DataFrame, applied_path: str, order_cols) -> DataFrame:
     """Keep candidate feed-days whose (order_cols) is newer than what was applied before."""
-    from fxmart.operators.storage import table_exists
-
-    if not table_exists(spark, applied_path):
+    if not storage.table_exists(spark, applied_path):
         return candidates
     applied = spark.read.parquet(applied_path).select(
         *FEED_DAY, F.struct(*order_cols).alias("_applied")
@@ -49,10 +48,8 @@ def _newer_than_applied(spark: SparkSession, candidates: DataFrame, applied_path
 
 def _record_applied(spark: SparkSession, applied_path: str, chosen: DataFrame, order_cols, stage: str) -> None:
     """Fold the feed-days just applied into the applied-state table (latest per feed-day)."""
-    from fxmart.operators.storage import table_exists
-
     rows = chosen.select(*FEED_DAY, *order_cols)
-    if table_exists(spark, applied_path):
+    if storage.table_exists(spark, applied_path):
         rows = spark.read.parquet(applied_path).unionByName(rows)
     latest = rows.groupBy(*FEED_DAY).agg(F.max(F.struct(*order_cols)).alias("_m")).select(
         *FEED_DAY, *[F.col(f"_m.{c}").alias(c) for c in order_cols]
@@ -125,8 +122,6 @@ def document_catch_up(spark: SparkSession, fetches: DataFrame, landing_path: str
         ).parquet(chosen_path)
         chosen = spark.read.parquet(chosen_path)
         rows = documents.landed_rows(chosen, session.stamp(at))
-        from fxmart.operators import storage
-
         storage.replace_keys(
             spark, landing_path, schemas.RAW_QUOTES, "date", load.LANDING_ORDER, rows,
             chosen.select(*FEED_DAY), f"{work}/stage",

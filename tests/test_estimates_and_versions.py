@@ -13,12 +13,14 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from compare import duck
-from test_documents import FIELDS, latest_landable
+from pyspark.sql import functions as F
+from test_documents import latest_landable
 
 from fxmart.plans import anomaly_model, load, marts, reports
 from fxmart.plans.documents import request_urls
 from fxmart.plans.sql import reference_sql
 from fxmart.sources import http, xml
+from fxmart.sources.tables import read_table
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -164,9 +166,6 @@ def test_fetch_documents_from_files(spark):
     )
     requests = request_urls(feeds, "2026-12-01", "2026-12-01")
     # a query string is part of a file name, so point the requests at the bare files
-    requests = requests.withColumn("url", requests.url.substr(1, 1000).alias("url"))
-    from pyspark.sql import functions as F
-
     requests = requests.withColumn("url", F.regexp_replace("url", r"\?date_req=.*$", ""))
     fetched = http.fetch_documents(requests, concurrency=2)
     rows = {r.feed_id: r for r in fetched.collect()}
@@ -184,11 +183,7 @@ def test_learned_model_matches_brute_force(spark, sf001):
         d = dict(zip(cols, r))
         if d["daily_return_pct"] is not None and d["rate_date"] < dt.date(2024, 1, 1):
             train[(d["feed_id"], d["currency_code"])].append(float(d["daily_return_pct"]))
-    from fxmart.sources.tables import read_table
-
-    returns = marts.daily_returns(read_table(spark, "x", "rates") if False else read_table(spark, sf001, "rates"))
-    from pyspark.sql import functions as F
-
+    returns = marts.daily_returns(read_table(spark, sf001, "rates"))
     model = {(r.feed_id, r.currency_code): r for r in anomaly_model.fit(returns.where(F.col("rate_date") < "2024-01-01")).collect()}
     checked = 0
     for k, values in train.items():
@@ -213,7 +208,7 @@ def test_saved_documents_keep_their_encoding(spark):
     text = '<?xml version="1.0" encoding="windows-1251"?>\n<ValCurs Date="02.12.2026"><Valute><CharCode>EUR</CharCode><Nominal>1</Nominal><Name>Евро</Name><Value>90,5000</Value></Valute></ValCurs>'
     with open(os.path.join(folder, "2026-12-02.xml"), "wb") as f:
         f.write(text.encode("windows-1251"))
-    docs = xml.read_saved_documents(spark, folder).withColumn("http_status", xml.F.lit(200))
+    docs = xml.read_saved_documents(spark, folder).withColumn("http_status", F.lit(200))
     rows = xml.explode_quotes(xml.landable(docs), []).collect()
     assert [(r.CharCode, r.Name, r.Value) for r in rows] == [("EUR", "Евро", "90,5000")]
 
