@@ -6,12 +6,15 @@ small currency dimension; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxmart.functions.quotes import (
+    BAD_NOMINAL,
     DUPLICATE_CODE,
     KEPT_CODES,
+    MALFORMED_VALUE,
+    OVERFLOW,
     is_kept,
     nominal_problem,
     value_problem,
@@ -51,21 +54,67 @@ def with_orphan_flag(df: DataFrame, currencies: DataFrame, code_col: str = "Char
     ).drop("_dim_code")
 
 
+def flag_kept(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
+    """Kept-currency landing rows with their value and nominal problems (no shuffle).
+
+    The filter on the code is pushed into the Parquet scan.
+    """
+    kept = raw.where(is_kept("CharCode", codes))
+    return kept.withColumn("value_problem", value_problem("Value")).withColumn(
+        "nominal_problem", nominal_problem("Nominal")
+    )
+
+
+def code_counts(flagged: DataFrame) -> DataFrame:
+    """Per (feed_id, date, code): rows, and rows with each value or nominal problem.
+
+    A plain grouped aggregate, combined map-side before its shuffle, so even a
+    feed-day holding a large share of all rows (repeated copies) is reduced
+    to one partial row per task.
+    """
+
+    def n(cond):
+        return F.sum(cond.cast("long"))
+
+    return flagged.groupBy(*FEED_DAY, "CharCode").agg(
+        F.count(F.lit(1)).alias("code_rows"),
+        n(F.col("value_problem") == MALFORMED_VALUE).alias("malformed"),
+        n(F.col("value_problem") == OVERFLOW).alias("overflow"),
+        n(F.col("nominal_problem").isNotNull()).alias("bad_nominal"),
+        n(F.col("value_problem").isNotNull() | F.col("nominal_problem").isNotNull()).alias("problem_rows"),
+    )
+
+
+def failing_days(counts: DataFrame) -> DataFrame:
+    """Feed-days with a problem row or a repeated code: they load nothing."""
+    bad = (F.col("problem_rows") > 0) | (F.col("code_rows") > 1)
+    return counts.where(bad).select(*FEED_DAY).distinct()
+
+
+def passing_rows(flagged: DataFrame, failing: DataFrame) -> DataFrame:
+    """Kept rows of feed-days that are not failing.
+
+    An anti join against the failing feed-days, which are few; adaptive
+    execution broadcasts them when their measured size allows, so the kept
+    rows themselves are not shuffled, and falls back to a shuffled join
+    (with skew splitting) when they are many.
+    """
+    return flagged.join(failing, FEED_DAY, "left_anti")
+
+
 def kept_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     """Kept-currency landing rows with their first problem, if any, and the code's count in its feed-day.
 
     ``problem`` is the first of 'malformed_value', 'overflow', 'bad_nominal',
-    'duplicate_code' that applies; ``code_rows`` counts rows of the same code in
-    the same feed-day. The filter on the code is pushed into the Parquet scan,
-    and the one window needs a single shuffle on (feed_id, date), whose groups
-    hold one document's rows each.
+    'duplicate_code' that applies. Repeated codes come from the pre-aggregated
+    counts and are joined back; they are rare, so that side is small.
     """
-    kept = raw.where(is_kept("CharCode", codes)).repartition(*FEED_DAY)
-    per_code = Window.partitionBy("feed_id", "date", "CharCode")
-    kept = kept.withColumn("value_problem", value_problem("Value")).withColumn(
-        "nominal_problem", nominal_problem("Nominal")
-    ).withColumn("code_rows", F.count(F.lit(1)).over(per_code))
-    return kept.withColumn(
+    flagged = flag_kept(raw, codes)
+    repeated = code_counts(flagged).where(F.col("code_rows") > 1).select(*FEED_DAY, "CharCode", "code_rows")
+    rows = flagged.join(repeated, [*FEED_DAY, "CharCode"], "left").withColumn(
+        "code_rows", F.coalesce(F.col("code_rows"), F.lit(1).cast("long"))
+    )
+    return rows.withColumn(
         "problem",
         F.coalesce(
             F.col("value_problem"),
@@ -75,32 +124,28 @@ def kept_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     )
 
 
-def day_is_loadable(flagged: DataFrame) -> Column:
-    """Window flag over ``kept_quotes`` output: no problem row in the feed-day."""
-    per_day = Window.partitionBy(*FEED_DAY)
-    return F.max(F.col("problem").isNotNull().cast("int")).over(per_day) == 0
-
-
-def problem_reasons(flagged: DataFrame) -> DataFrame:
-    """One row per kept row and reason it shows (a row may show several)."""
-    reasons = F.filter(
-        F.array(
-            F.col("value_problem"),
-            F.col("nominal_problem"),
-            F.when(F.col("code_rows") > 1, F.lit(DUPLICATE_CODE)),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    return flagged.select(*FEED_DAY, F.explode(reasons).alias("reason"))
+def rejected_from_counts(counts: DataFrame) -> DataFrame:
+    """Per feed-day and reason, the kept rows showing it (only non-zero counts)."""
+    per_code = counts.select(
+        *FEED_DAY,
+        F.explode(
+            F.array(
+                F.struct(F.lit(MALFORMED_VALUE).alias("reason"), F.col("malformed").alias("n")),
+                F.struct(F.lit(OVERFLOW).alias("reason"), F.col("overflow").alias("n")),
+                F.struct(F.lit(BAD_NOMINAL).alias("reason"), F.col("bad_nominal").alias("n")),
+                F.struct(
+                    F.lit(DUPLICATE_CODE).alias("reason"),
+                    F.when(F.col("code_rows") > 1, F.col("code_rows")).otherwise(F.lit(0)).alias("n"),
+                ),
+            )
+        ).alias("r"),
+    ).where(F.col("r.n") > 0)
+    return per_code.groupBy(*FEED_DAY, F.col("r.reason").alias("reason")).agg(F.sum("r.n").cast("long").alias("rows"))
 
 
 def rejected_days(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     """Per feed-day and reason, the number of kept rows showing it (only non-zero counts)."""
-    return (
-        problem_reasons(kept_quotes(raw, codes))
-        .groupBy(*FEED_DAY, "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return rejected_from_counts(code_counts(flag_kept(raw, codes)))
 
 
 def quarantine(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
@@ -158,8 +203,10 @@ def feed_day_quality(raw: DataFrame, currencies: DataFrame, codes=KEPT_CODES) ->
     """Profile of every landed feed-day and whether it can be loaded.
 
     Rows are flagged in place (the orphan test is a broadcast join against the
-    dimension), then one shuffle on (feed_id, date) feeds both the per-code
-    count and the per-day sums.
+    dimension), then counted per (feed, day, code) and summed per feed-day.
+    Both are grouped aggregates combined map-side before their shuffles, so
+    repeated rows and a feed-day holding a large share of the rows are
+    reduced before anything moves.
     """
     rows = with_orphan_flag(raw.select(*FEED_DAY, "CharCode", "Nominal", "Value"), currencies)
     kept = is_kept("CharCode", codes) & F.col("CharCode").isNotNull()
@@ -171,7 +218,6 @@ def feed_day_quality(raw: DataFrame, currencies: DataFrame, codes=KEPT_CODES) ->
             F.coalesce(value_problem("Value"), nominal_problem("Nominal")).isNotNull(),
         ).otherwise(F.lit(False)),
     )
-    rows = rows.repartition(*FEED_DAY)
     per_code = rows.groupBy(*FEED_DAY, "CharCode").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("kept").cast("long")).alias("kept_rows"),

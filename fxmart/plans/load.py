@@ -2,10 +2,12 @@
 
 The flow of one load:
 
-1. flag every kept-currency row of the landing table (value, nominal and
-   repeated-code problems) -- one shuffle on (feed_id, date);
-2. write the flagged rows once, so the load and its report read the same
-   rows and the raw table is scanned once;
+1. flag every kept-currency row of the landing table (value and nominal
+   problems) and count rows per feed-day and code -- a pre-aggregated
+   shuffle; the counts are written once and give both the failing feed-days
+   and the report of rejected ones;
+2. keep the rows of the other feed-days with an anti join against the few
+   failing ones, so the rows themselves need not be shuffled;
 3. validate the rows to be written (keys unique and non-NULL);
 4. replace whole feed-days in ``rates``: every landed feed-day without a
    problem, including those with no kept rows, which empties that day;
@@ -34,17 +36,10 @@ LANDING_ORDER = ["feed_id", "date"]
 # ------------------------------------------------------------------ normalise
 
 
-def flag_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
-    """Kept rows with their first problem and whether their feed-day can load (``day_ok``)."""
-    flagged = quality.kept_quotes(raw, codes)
-    return flagged.withColumn("day_ok", quality.day_is_loadable(flagged))
-
-
-def typed_rates(flagged: DataFrame, at=None) -> DataFrame:
-    """Typed rates rows of the passing feed-days of ``flag_quotes`` output."""
-    ok = flagged.where(F.col("day_ok"))
+def typed_rates(rows: DataFrame, at=None) -> DataFrame:
+    """Typed rates rows from kept landing rows of passing feed-days."""
     value, nominal = parse_value("Value"), parse_nominal("Nominal")
-    return ok.select(
+    return rows.select(
         "feed_id",
         F.col("date").alias("rate_date"),
         F.col("CharCode").alias("char_code"),
@@ -56,8 +51,14 @@ def typed_rates(flagged: DataFrame, at=None) -> DataFrame:
 
 
 def normalize_rates(raw: DataFrame, at=None, codes=KEPT_CODES) -> DataFrame:
-    """Landed all-string quotes to typed rates; feed-days with a problem give no rows."""
-    return typed_rates(flag_quotes(raw, codes), at)
+    """Landed all-string quotes to typed rates; feed-days with a problem give no rows.
+
+    Problems are counted per feed-day and code in a pre-aggregated shuffle;
+    the kept rows only meet the (few) failing feed-days in an anti join.
+    """
+    flagged = quality.flag_kept(raw, codes)
+    failing = quality.failing_days(quality.code_counts(flagged))
+    return typed_rates(quality.passing_rows(flagged, failing), at)
 
 
 def normalize_rates_job(spark: SparkSession, root: str, at=None) -> DataFrame:
@@ -107,15 +108,16 @@ def load_rates(
     and leave ``rates`` as it was. Rerunning with the same input writes the
     same rows.
     """
-    flagged_path = f"{work}/flagged"
-    flag_quotes(raw).write.mode("overwrite").parquet(flagged_path)
-    flagged = spark.read.parquet(flagged_path)
-    failing = flagged.where(~F.col("day_ok")).select("feed_id", "date").distinct()
+    flagged = quality.flag_kept(raw)
+    counts_path = f"{work}/code_counts"
+    quality.code_counts(flagged).write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    failing = quality.failing_days(counts)
     days = raw.select("feed_id", "date").distinct()
     replaced = days.join(failing, ["feed_id", "date"], "left_anti").select(
         "feed_id", F.col("date").alias("rate_date")
     )
-    rows = typed_rates(flagged, at)
+    rows = typed_rates(quality.passing_rows(flagged, failing), at)
     validate_rates(rows, currencies)
     replaced_path = f"{work}/replaced"
     replaced.write.mode("overwrite").parquet(replaced_path)
@@ -123,10 +125,7 @@ def load_rates(
     storage.replace_keys(
         spark, target, schemas.RATES, "rate_date", RATES_ORDER, rows, replaced, f"{work}/stage"
     )
-    rejected = quality.problem_reasons(flagged).groupBy("feed_id", "date", "reason").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected")
+    quality.rejected_from_counts(counts).write.mode("overwrite").parquet(f"{work}/rejected")
     return LoadResult(replaced=replaced, rejected=spark.read.parquet(f"{work}/rejected"))
 
 

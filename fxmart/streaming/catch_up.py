@@ -7,7 +7,7 @@ older landing or fetch over a newer one, whatever order files arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart import schemas, session
@@ -76,12 +76,10 @@ def load_catch_up(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
         batch = _written(spark, batch, f"{work}/input", schemas.RAW_QUOTES)
-        latest = batch.withColumn(
-            "_last", F.max("landed_at").over(Window.partitionBy(*FEED_DAY))
-        ).where(F.col("landed_at") == F.col("_last")).drop("_last")
-        landings = latest.groupBy(*FEED_DAY).agg(F.max("landed_at").alias("landed_at"))
+        # each feed-day loads from its latest landing in the batch only
+        landings = batch.groupBy(*FEED_DAY).agg(F.max("landed_at").alias("landed_at"))
         fresh = _newer_than_applied(spark, landings, f"{state}/applied", ["landed_at"])
-        rows = latest.join(fresh.select(*FEED_DAY), FEED_DAY, "left_semi")
+        rows = batch.join(fresh, [*FEED_DAY, "landed_at"], "left_semi")
         load.load_rates(spark, rates_path, rows, work, at, currencies)
         _record_applied(spark, f"{state}/applied", fresh, ["landed_at"], f"{work}/applied")
 

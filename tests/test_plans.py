@@ -29,12 +29,24 @@ def root(sf001):
     return sf001
 
 
-def test_normalize_has_one_shuffle_and_pushes_the_code_filter(spark, root):
-    p = plan(load.normalize_rates(read_table(spark, root, "raw_quotes")))
-    assert count(p, "Exchange") == 1
+def final_plan(df) -> str:
+    """The adaptive plan after running the query: runtime broadcasts and coalescing applied."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_normalize_shuffles_only_counts_and_pushes_the_code_filter(spark, root):
+    df = load.normalize_rates(read_table(spark, root, "raw_quotes"))
+    p = plan(df)
     assert "PushedFilters: [In(CharCode" in p
-    assert "landed_at" not in p.split("ReadSchema:")[1].split("\n")[0]
-    assert "Name" not in p.split("ReadSchema:")[1].split("\n")[0]
+    read = p.split("ReadSchema:")[1].split("\n")[0]
+    assert "landed_at" not in read and "Name" not in read
+    # at run time the few failing feed-days are broadcast; the kept rows are not shuffled
+    final = final_plan(df)
+    assert "BroadcastHashJoin" in final and "LeftAnti" in final
+    assert "isFinalPlan=true" in final
+    # the only shuffles: the per-code counts and the tiny failing set's dedupe
+    assert final.count("ShuffleQueryStage") == 2
 
 
 def test_weekly_is_one_two_phase_aggregate(spark, root):
@@ -71,8 +83,9 @@ def test_cross_rates_shuffle_once(spark, root):
     assert count(p, "Exchange") == 1 and "Join" not in p
 
 
-def test_feed_day_quality_shuffles_raw_rows_once(spark, root):
+def test_feed_day_quality_aggregates_before_each_shuffle(spark, root):
     p = plan(quality.feed_day_quality(read_table(spark, root, "raw_quotes"), read_table(spark, root, "currencies")))
-    # one exchange of raw rows on (feed_id, date); the other one only dedupes the dimension's codes
-    assert count(p, "Exchange") - count(p, "BroadcastExchange") == 2
-    assert p.count("hashpartitioning(feed_id") == 1
+    # per (feed, day, code), then per feed-day, each combined map-side; a third one dedupes the dimension
+    assert count(p, "Exchange") - count(p, "BroadcastExchange") == 3
+    assert "REPARTITION_BY_COL" not in p
+    assert count(p, "HashAggregate") == 6
