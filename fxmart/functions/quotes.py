@@ -39,26 +39,30 @@ def is_kept(code, codes=KEPT_CODES) -> Column:
 
 def decimal_text(value) -> Column:
     """The quote with its decimal comma turned into a point."""
-    return F.regexp_replace(_col(value), ",", ".")
+    return F.translate(_col(value), ",", ".")
 
 
 def value_problem(value) -> Column:
-    """'malformed_value', 'overflow' or NULL for a quote text; NULL quotes are fine."""
-    text = decimal_text(value)
+    """'malformed_value', 'overflow' or NULL for a quote text; NULL quotes are fine.
+
+    The text is parsed once; a plain decimal too long for the wide decimal
+    counts as an overflow too.
+    """
+    v = _col(value)
+    text = decimal_text(v)
     wide = text.try_cast("decimal(38,10)")
     return (
-        F.when(_col(value).isNull(), F.lit(None).cast("string"))
+        F.when(v.isNull(), F.lit(None).cast("string"))
         .when(~text.rlike(PLAIN_DECIMAL), F.lit(MALFORMED_VALUE))
-        .when(wide.isNull() | (F.abs(wide) > F.lit(MAX_RATE)), F.lit(OVERFLOW))
+        .when(F.coalesce(F.abs(wide) > F.lit(MAX_RATE), F.lit(True)), F.lit(OVERFLOW))
     )
 
 
 def nominal_problem(nominal) -> Column:
     """'bad_nominal' when a non-NULL nominal is not a positive integer, else NULL."""
     n = _col(nominal)
-    as_int = n.try_cast("int")
-    ok = n.rlike(DIGITS) & as_int.isNotNull() & (as_int > 0)
-    return F.when(n.isNotNull() & ~ok, F.lit(BAD_NOMINAL))
+    positive = n.rlike(DIGITS) & F.coalesce(n.try_cast("int") > 0, F.lit(False))
+    return F.when(n.isNotNull() & ~positive, F.lit(BAD_NOMINAL))
 
 
 def parse_value(value) -> Column:

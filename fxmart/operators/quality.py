@@ -86,9 +86,13 @@ def code_counts(flagged: DataFrame) -> DataFrame:
 
 
 def failing_days(counts: DataFrame) -> DataFrame:
-    """Feed-days with a problem row or a repeated code: they load nothing."""
+    """Feed-days with a problem row or a repeated code: they load nothing.
+
+    A feed-day may appear once per offending code; anti joins against it do
+    not need it distinct, which saves a shuffle.
+    """
     bad = (F.col("problem_rows") > 0) | (F.col("code_rows") > 1)
-    return counts.where(bad).select(*FEED_DAY).distinct()
+    return counts.where(bad).select(*FEED_DAY)
 
 
 def passing_rows(flagged: DataFrame, failing: DataFrame) -> DataFrame:

@@ -113,6 +113,8 @@ def load_rates(
     quality.code_counts(flagged).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     failing = quality.failing_days(counts)
+    failing.write.mode("overwrite").parquet(f"{work}/failing")
+    failing = spark.read.parquet(f"{work}/failing")
     days = raw.select("feed_id", "date").distinct()
     replaced = days.join(failing, ["feed_id", "date"], "left_anti").select(
         "feed_id", F.col("date").alias("rate_date")

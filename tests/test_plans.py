@@ -45,8 +45,8 @@ def test_normalize_shuffles_only_counts_and_pushes_the_code_filter(spark, root):
     final = final_plan(df)
     assert "BroadcastHashJoin" in final and "LeftAnti" in final
     assert "isFinalPlan=true" in final
-    # the only shuffles: the per-code counts and the tiny failing set's dedupe
-    assert final.count("ShuffleQueryStage") == 2
+    # the only shuffle carries the per-code counts
+    assert final.count("ShuffleQueryStage") == 1
 
 
 def test_weekly_is_one_two_phase_aggregate(spark, root):
