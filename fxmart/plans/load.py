@@ -159,6 +159,30 @@ def load_day_job(spark: SparkSession, root: str, day="2025-03-12", at=None) -> D
 # -------------------------------------------------------------- mart refresh
 
 
+def affected_rows(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
+    """(feed_id, char_code, rate_date) of the rows a change can affect.
+
+    A changed feed-day alters its own row (or removes it) and, through the
+    previous-row return and the trailing frames, the ``reach - 1`` rows after
+    it in each series of that feed. A marker is placed on every changed day of
+    every series of the feed, and a row is affected when at most ``reach``
+    rows separate it from the last marker at or before it.
+    """
+    series = rows.select("feed_id", "char_code").distinct()
+    markers = series.join(changed, "feed_id").select(
+        "feed_id", "char_code", "rate_date", F.lit(1).alias("marker")
+    )
+    points = rows.select("feed_id", "char_code", "rate_date", F.lit(0).alias("marker")).unionByName(markers)
+    w = Window.partitionBy("feed_id", "char_code").orderBy(F.col("rate_date"), F.col("marker").desc())
+    points = points.withColumn("pos", F.row_number().over(w))
+    last_marker = F.max(F.when(F.col("marker") == 1, F.col("pos"))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    points = points.withColumn("last_marker", last_marker)
+    hit = (F.col("marker") == 0) & (F.col("pos") - F.col("last_marker") <= reach)
+    return points.where(hit).select("feed_id", "char_code", "rate_date")
+
+
 def refresh_volatility(
     spark: SparkSession,
     mart_path: str,
@@ -170,12 +194,15 @@ def refresh_volatility(
 ) -> None:
     """Bring the volatility mart at ``mart_path`` up to date after ``changed`` feed-days.
 
-    ``changed`` holds (feed_id, rate_date) of replaced feed-days. For each
-    feed, rows from its first changed day on are recomputed, with the ``n``
-    rows before that day of each series as context (the frame plus the
-    previous row its first return needs), and replace the mart's rows of that
-    zone. Rows before the zone cannot change, so the mart equals a full
-    rebuild.
+    ``changed`` holds (feed_id, rate_date) of replaced feed-days. Only rows a
+    change can affect are rewritten: the changed row and the ``n`` rows after
+    it in each series of the feed (its return moves the next row's return,
+    and the frames of the ``n - 1`` rows after that). They are recomputed from
+    each feed's first changed day on, with the ``n`` rows before that day of
+    each series as context, and replace the mart's rows of the same keys,
+    together with mart rows of removed quotes. Every other row cannot change,
+    so the mart equals a full rebuild, and a correction of an old day
+    rewrites only the months it reaches.
     """
     since = changed.groupBy("feed_id").agg(F.min("rate_date").alias("since"))
     series = rates.join(since, "feed_id")
@@ -186,22 +213,24 @@ def refresh_volatility(
         .where(F.col("back") <= n)
         .drop("back")
     )
-    zone = series.where(F.col("rate_date") >= F.col("since"))
-    recomputed = marts.volatility(context.unionByName(zone).drop("since"), at, n)
-    recomputed = recomputed.join(since, "feed_id").where(F.col("rate_date") >= F.col("since")).drop("since")
+    zone = series.where(F.col("rate_date") >= F.col("since")).drop("since")
+    affected_path = f"{work}/volatility_affected"
+    affected_rows(zone, changed, n + 1).write.mode("overwrite").parquet(affected_path)
+    affected = spark.read.parquet(affected_path).withColumnRenamed("char_code", "currency_code")
+    recomputed = marts.volatility(context.drop("since").unionByName(zone), at, n)
+    recomputed = recomputed.join(affected, schemas.VOLATILITY_KEY, "left_semi")
     # written once: both the replaced keys and the new rows are read from this copy
     recomputed_path = f"{work}/volatility_rows"
     recomputed.write.mode("overwrite").parquet(recomputed_path)
     recomputed = spark.read.schema(schemas.VOLATILITY).parquet(recomputed_path)
-    keys = recomputed.select(*schemas.VOLATILITY_KEY)
+    keys = affected.select(*schemas.VOLATILITY_KEY)
     if storage.table_exists(spark, mart_path):
-        stale = (
+        removed = (
             storage.read_table(spark, mart_path, schemas.VOLATILITY)
-            .join(since, "feed_id")
-            .where(F.col("rate_date") >= F.col("since"))
+            .join(changed, ["feed_id", "rate_date"], "left_semi")
             .select(*schemas.VOLATILITY_KEY)
         )
-        keys = keys.unionByName(stale)
+        keys = keys.unionByName(removed)
     keys_path = f"{work}/volatility_keys"
     keys.distinct().write.mode("overwrite").parquet(keys_path)
     storage.replace_keys(
