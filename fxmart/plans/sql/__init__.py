@@ -8,7 +8,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 

@@ -18,7 +18,7 @@ from test_documents import latest_landable
 
 from fxmart.plans import anomaly_model, load, marts, reports
 from fxmart.plans.documents import request_urls
-from fxmart.plans.sql import reference_sql
+from fxmart.plans.sql import statement
 from fxmart.sources import http, xml
 from fxmart.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def root(request):
 
 
 def _returns_by_currency(root):
-    cols, rows = duck(root, reference_sql("daily_returns"))
+    cols, rows = duck(root, statement("daily_returns"))
     i, c = cols.index("daily_return_pct"), cols.index("currency_code")
     out = defaultdict(list)
     for r in rows:
@@ -80,7 +80,7 @@ def _trunc4(x):
 
 
 def test_stored_shape(spark, sf001):
-    cols, rows = duck(sf001, reference_sql("volatility"))
+    cols, rows = duck(sf001, statement("volatility"))
     want = set()
     for r in rows:
         d = dict(zip(cols, r))
@@ -110,7 +110,7 @@ def test_weekly_append_versions(spark, sf001):
         k = (r["feed_id"], r["currency_code"], r["week_start_date"])
         if k not in latest or r["version"] > latest[k]["version"]:
             latest[k] = r
-    cols, rows = duck(sf001, reference_sql("weekly_rates_for"))
+    cols, rows = duck(sf001, statement("weekly_rates_for"))
     new = {(d["feed_id"], d["currency_code"], d["week_start_date"]): d for d in (dict(zip(cols, r)) for r in rows)}
     got = {(r.feed_id, r.currency_code, r.week_start_date): r for r in marts.weekly_append_versions_job(spark, sf001).collect()}
     assert set(got) == set(latest) | set(new)
@@ -130,7 +130,7 @@ def test_daily_chain(spark, sf001):
     con.execute("CREATE TABLE raw_quotes (feed_id BIGINT, date DATE, NumCode VARCHAR, CharCode VARCHAR, Nominal VARCHAR, Name VARCHAR, Value VARCHAR)")
     if landed:
         con.executemany("INSERT INTO raw_quotes VALUES (?, ?, ?, ?, ?, ?, ?)", landed)
-    want = Counter((r[0], r[1], r[2], r[3], r[4], r[5]) for r in con.execute(reference_sql("normalize_rates")).fetchall())
+    want = Counter((r[0], r[1], r[2], r[3], r[4], r[5]) for r in con.execute(statement("normalize_rates")).fetchall())
     got = Counter(
         (r.feed_id, r.rate_date, r.char_code, r.nominal, r.value, r.rate_per_unit)
         for r in load.daily_chain_job(spark, sf001).collect()
@@ -177,7 +177,7 @@ def test_fetch_documents_from_files(spark):
 def test_learned_model_matches_brute_force(spark, sf001):
     import statistics
 
-    cols, rows = duck(sf001, reference_sql("daily_returns"))
+    cols, rows = duck(sf001, statement("daily_returns"))
     train = defaultdict(list)
     for r in rows:
         d = dict(zip(cols, r))

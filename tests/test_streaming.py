@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from fxmart import schemas, session
 from fxmart.operators import storage
 from fxmart.plans import load
-from fxmart.plans.sql import reference_sql
+from fxmart.plans.sql import statement
 from fxmart.streaming import catch_up
 from fxmart.streaming import marts as smarts
 
 
 def test_load_catch_up_equals_upsert(spark, sf001):
-    assert_same(catch_up.load_catch_up_job(spark, sf001), sf001, reference_sql("rates_upsert"))
+    assert_same(catch_up.load_catch_up_job(spark, sf001), sf001, statement("rates_upsert"))
 
 
 def test_document_catch_up_equals_merge(spark, sf001):
@@ -26,11 +26,11 @@ def test_document_catch_up_equals_merge(spark, sf001):
 
 
 def test_streaming_weekly_equals_batch(spark, sf001):
-    assert_same(smarts.streaming_weekly_job(spark, sf001), sf001, reference_sql("weekly_rates"))
+    assert_same(smarts.streaming_weekly_job(spark, sf001), sf001, statement("weekly_rates"))
 
 
 def test_streaming_volatility_equals_batch(spark, sf001):
-    assert_same(smarts.streaming_volatility_job(spark, sf001), sf001, reference_sql("volatility"))
+    assert_same(smarts.streaming_volatility_job(spark, sf001), sf001, statement("volatility"))
 
 
 @pytest.fixture()
@@ -57,7 +57,7 @@ def _run_in_two_steps(spark, work, run):
 def test_weekly_restart_with_late_rows(spark, sf001, split_rates):
     mart, hist = f"{split_rates}/weekly", f"{split_rates}/whist"
     _run_in_two_steps(spark, split_rates, lambda s: smarts.maintain_weekly(spark, s, mart, hist, f"{split_rates}/wstate"))
-    assert_same(storage.read_table(spark, mart, schemas.WEEKLY), sf001, reference_sql("weekly_rates"))
+    assert_same(storage.read_table(spark, mart, schemas.WEEKLY), sf001, statement("weekly_rates"))
 
 
 def test_volatility_restart_with_late_rows(spark, sf001, split_rates):
@@ -65,4 +65,4 @@ def test_volatility_restart_with_late_rows(spark, sf001, split_rates):
     _run_in_two_steps(
         spark, split_rates, lambda s: smarts.maintain_volatility(spark, s, mart, hist, f"{split_rates}/vstate")
     )
-    assert_same(storage.read_table(spark, mart, schemas.VOLATILITY), sf001, reference_sql("volatility"))
+    assert_same(storage.read_table(spark, mart, schemas.VOLATILITY), sf001, statement("volatility"))
