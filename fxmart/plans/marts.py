@@ -408,3 +408,40 @@ def feed_outliers(rates: DataFrame, feeds: DataFrame, threshold_pct: float = 5.0
 
 def feed_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_outliers(_rates(spark, root), read_table(spark, root, "feeds"))
+
+
+def rates_asof(rates: DataFrame) -> DataFrame:
+    """The rate in effect on every calendar day of each series, from its first to its last row.
+
+    A day without a row (weekend, holiday, missing code) carries the latest
+    earlier row with a rate; ``published_on`` tells which day that was. Each
+    series is expanded to its own calendar span -- at most one row per day --
+    and filled with ``last(..., ignorenulls)`` over a window per series, so
+    the output grows with series times days and no group is larger than the
+    calendar.
+    """
+    cols = ["feed_id", "char_code", "rate_date", "rate_per_unit"]
+    quoted = rates.where(F.col("rate_per_unit").isNotNull()).select(*cols)
+    spans = quoted.groupBy("feed_id", "char_code").agg(
+        F.min("rate_date").alias("first_day"), F.max("rate_date").alias("last_day")
+    )
+    days = spans.select(
+        "feed_id", "char_code", F.explode(F.sequence("first_day", "last_day")).alias("day")
+    )
+    joined = days.join(
+        quoted.withColumnRenamed("rate_date", "day").withColumn("published_on", F.col("day")),
+        ["feed_id", "char_code", "day"],
+        "left",
+    )
+    w = Window.partitionBy("feed_id", "char_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(
+        "feed_id",
+        F.col("char_code").alias("currency_code"),
+        "day",
+        F.last("rate_per_unit", ignorenulls=True).over(w).alias("rate_per_unit"),
+        F.last("published_on", ignorenulls=True).over(w).alias("published_on"),
+    )
+
+
+def rates_asof_job(spark: SparkSession, root: str) -> DataFrame:
+    return rates_asof(_rates(spark, root))
