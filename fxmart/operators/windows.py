@@ -54,6 +54,34 @@ def rolling_volatility(col, n: int = 30, extra_keys=()) -> Column:
     return F.stddev_pop(F.col(col).cast("double")).over(rolling_frame(n, extra_keys))
 
 
+def _frame_sums(df: DataFrame, n: int, extra_keys=()) -> DataFrame:
+    """Exact sums over each row's trailing ``n``-row frame, from running totals.
+
+    A sliding frame makes Spark re-aggregate every frame row for every row;
+    a running total is one pass, and the frame's sum is the running total
+    minus the one ``n`` rows earlier (``lag``). Rates are whole 1/10000 units
+    and returns whole hundredths, so all sums are exact integers.
+    """
+    w = series_window(extra_keys)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rate = (F.col("rate_per_unit") * 10000).cast("long")
+    ret = (F.col("daily_return_pct") * 100).cast("long")
+    ret_wide = ret.cast("decimal(38,0)")
+    df = df.select(
+        "*",
+        F.row_number().over(w).alias("_pos"),
+        F.count(rate).over(running).alias("_rate_n"),
+        F.sum(rate).over(running).alias("_rate_s"),
+        F.count(ret).over(running).alias("_ret_n"),
+        F.sum(ret).over(running).alias("_ret_s"),
+        F.sum(ret_wide * ret_wide).over(running).alias("_ret_q"),
+    )
+    cums = ["_rate_n", "_rate_s", "_ret_n", "_ret_s", "_ret_q"]
+    framed = [(F.col(c) - F.coalesce(F.lag(c, n).over(w), F.lit(0))).alias(c) for c in cums]
+    others = [c for c in df.columns if c not in cums]
+    return df.select(*others, *framed)
+
+
 def volatility_rows(
     rates: DataFrame,
     n: int = 30,
@@ -63,19 +91,27 @@ def volatility_rows(
 ) -> DataFrame:
     """Returns, rolling statistics, z-score and anomaly flag per series row, full frames only.
 
-    ``score="return"`` scores the day's percent return against the frame's
-    mean return; ``score="level"`` scores the rate against the frame's mean
-    rate. Both divide by the population deviation of the returns. All window
-    expressions share one partitioning and ordering, so Spark plans one
-    exchange and one sort for them.
+    Over the row and its ``n - 1`` predecessors, skipping NULLs: the mean
+    rate, the population standard deviation of the percent returns and their
+    mean. ``score="return"`` scores the day's return against the frame's mean
+    return; ``score="level"`` scores the rate against the frame's mean rate;
+    both divide by that deviation (NULL when it is 0). The statistics equal
+    ``rolling_avg`` and ``rolling_volatility`` but come from exact running
+    sums (see ``_frame_sums``); all windows share one partitioning and
+    ordering, so Spark plans one exchange and one sort.
     """
     base = rates.select(*extra_keys, *SERIES, "rate_date", "rate_per_unit")
-    df = with_returns(base, extra_keys)
-    df = (
-        df.withColumn("window_rows", rolling_count(n, extra_keys))
-        .withColumn("rolling_avg_30d", rolling_avg("rate_per_unit", n, extra_keys))
-        .withColumn("rolling_volatility_30d", rolling_volatility("daily_return_pct", n, extra_keys))
-        .withColumn("rolling_avg_return_30d", rolling_avg("daily_return_pct", n, extra_keys))
+    df = _frame_sums(with_returns(base, extra_keys), n, extra_keys)
+    rate_n, ret_n = F.col("_rate_n"), F.col("_ret_n")
+    spread = ret_n.cast("decimal(38,0)") * F.col("_ret_q") - F.col("_ret_s").cast("decimal(38,0)") * F.col(
+        "_ret_s"
+    ).cast("decimal(38,0)")
+    df = df.select(
+        *[c for c in df.columns if not c.startswith("_")],
+        F.least(F.col("_pos"), F.lit(n)).alias("window_rows"),
+        F.when(rate_n > 0, F.col("_rate_s") / rate_n / 10000.0).alias("rolling_avg_30d"),
+        F.when(ret_n > 0, F.sqrt(spread.cast("double")) / ret_n / 100.0).alias("rolling_volatility_30d"),
+        F.when(ret_n > 0, F.col("_ret_s") / ret_n / 100.0).alias("rolling_avg_return_30d"),
     )
     df = df.where(F.col("window_rows") == n)
     if score == "return":

@@ -214,10 +214,16 @@ def refresh_volatility(
         .drop("back")
     )
     zone = series.where(F.col("rate_date") >= F.col("since")).drop("since")
+    # the rows the refresh works on, read from rates once
+    input_path = f"{work}/volatility_input"
+    context.drop("since").withColumn("in_zone", F.lit(False)).unionByName(
+        zone.withColumn("in_zone", F.lit(True))
+    ).write.mode("overwrite").parquet(input_path)
+    rows = spark.read.parquet(input_path)
     affected_path = f"{work}/volatility_affected"
-    affected_rows(zone, changed, n + 1).write.mode("overwrite").parquet(affected_path)
+    affected_rows(rows.where(F.col("in_zone")), changed, n + 1).write.mode("overwrite").parquet(affected_path)
     affected = spark.read.parquet(affected_path).withColumnRenamed("char_code", "currency_code")
-    recomputed = marts.volatility(context.drop("since").unionByName(zone), at, n)
+    recomputed = marts.volatility(rows.drop("in_zone"), at, n)
     recomputed = recomputed.join(affected, schemas.VOLATILITY_KEY, "left_semi")
     # written once: both the replaced keys and the new rows are read from this copy
     recomputed_path = f"{work}/volatility_rows"

@@ -165,3 +165,28 @@ def test_empty_feed_day_clears_rates(spark):
     gone = raw_rows(spark, [(1, "2026-06-02", "AUD", "1", "1,0000")])
     load.load_rates(spark, target, gone, f"{work}/c", RUN)
     assert load.read_rates(spark, target).count() == 0
+
+
+def test_running_sums_equal_sliding_frames(spark, sf001):
+    """The mart's statistics equal plain sliding-frame aggregates."""
+    from pyspark.sql import functions as F
+
+    from fxmart.operators import windows
+    from fxmart.sources.tables import read_table
+
+    rates = read_table(spark, sf001, "rates")
+    plain = windows.with_returns(rates.select("feed_id", "char_code", "rate_date", "rate_per_unit")).select(
+        "feed_id",
+        F.col("char_code").alias("currency_code"),
+        "rate_date",
+        windows.rolling_count().alias("n"),
+        windows.rolling_avg("rate_per_unit").alias("avg_rate"),
+        windows.rolling_volatility("daily_return_pct").alias("vol"),
+        windows.rolling_avg("daily_return_pct").alias("avg_ret"),
+    ).where(F.col("n") == 30)
+    fast = windows.volatility_rows(rates)
+    joined = fast.join(plain, ["feed_id", "currency_code", "rate_date"], "full").collect()
+    assert joined and all(r.n == 30 for r in joined)
+    for r in joined:
+        for a, b in ((r.rolling_avg_30d, r.avg_rate), (r.rolling_volatility_30d, r.vol), (r.rolling_avg_return_30d, r.avg_ret)):
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
