@@ -21,10 +21,12 @@ def week_end(day) -> Column:
 
 
 def month_start(day) -> Column:
+    """The first day of the month holding ``day``."""
     return F.trunc(_col(day), "month")
 
 
 def month_end(day) -> Column:
+    """The last day of the month holding ``day``."""
     return F.last_day(_col(day))
 
 

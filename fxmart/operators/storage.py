@@ -35,6 +35,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def with_partition(df: DataFrame, day_col: str) -> DataFrame:
+    """Add the month partition column derived from ``day_col``."""
     return df.withColumn(PART_COL, F.trunc(F.col(day_col), "month"))
 
 

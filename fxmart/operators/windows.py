@@ -17,6 +17,7 @@ SERIES = ["feed_id", "char_code"]
 
 
 def series_window(extra_keys=(), order_col: str = "rate_date"):
+    """Rows of one series (plus ``extra_keys``) in date order."""
     return Window.partitionBy(*extra_keys, *SERIES).orderBy(order_col)
 
 
@@ -42,10 +43,12 @@ def with_returns(df: DataFrame, extra_keys=()) -> DataFrame:
 
 
 def rolling_count(n: int = 30, extra_keys=()) -> Column:
+    """Rows in the trailing ``n``-row frame (1 to ``n``)."""
     return F.count(F.lit(1)).over(rolling_frame(n, extra_keys))
 
 
 def rolling_avg(col, n: int = 30, extra_keys=()) -> Column:
+    """Trailing ``n``-row mean of ``col``, skipping NULLs."""
     return F.avg(F.col(col).cast("double")).over(rolling_frame(n, extra_keys))
 
 

@@ -73,4 +73,5 @@ def learned_anomalies(rates: DataFrame, cutoff="2024-01-01", **fit_options) -> D
 
 
 def learned_anomaly_model_job(spark: SparkSession, root: str, cutoff="2024-01-01") -> DataFrame:
+    """Fit on rates before ``cutoff`` and score the returns from ``cutoff`` on."""
     return learned_anomalies(read_table(spark, root, "rates"), cutoff)

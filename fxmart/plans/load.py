@@ -62,6 +62,7 @@ def normalize_rates(raw: DataFrame, at=None, codes=KEPT_CODES) -> DataFrame:
 
 
 def normalize_rates_job(spark: SparkSession, root: str, at=None) -> DataFrame:
+    """Typed rates of the passing feed-days of ``raw_quotes``."""
     return normalize_rates(read_table(spark, root, "raw_quotes"), at)
 
 
@@ -132,6 +133,7 @@ def load_rates(
 
 
 def read_rates(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Read a stored rates table, optionally for days ``start`` to ``end``."""
     return storage.read_table(spark, path, schemas.RATES, "rate_date", start, end)
 
 
@@ -316,6 +318,7 @@ def land_documents(spark: SparkSession, landing: str, docs: DataFrame, work: str
 
 
 def read_landing(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Read a stored landing table, optionally for days ``start`` to ``end``."""
     return storage.read_table(spark, path, schemas.RAW_QUOTES, "date", start, end)
 
 

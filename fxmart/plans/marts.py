@@ -76,6 +76,7 @@ def weekly_rates_for_job(spark: SparkSession, root: str, day="2024-06-26", at=No
 
 
 def monthly_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly roll-up of ``rates``."""
     return monthly_rates(_rates(spark, root))
 
 
@@ -176,10 +177,12 @@ def incremental_replay(rates: DataFrame, start, end, n: int = 30) -> DataFrame:
 
 
 def volatility_level_history_job(spark: SparkSession, root: str, start="2024-06-01", end="2024-06-30") -> DataFrame:
+    """The level score for every day from ``start`` to ``end``."""
     return volatility_level_history(_rates(spark, root), start, end)
 
 
 def incremental_replay_job(spark: SparkSession, root: str, start="2024-06-01", end="2024-06-30") -> DataFrame:
+    """The incremental run replayed for every day from ``start`` to ``end``."""
     return incremental_replay(_rates(spark, root), start, end)
 
 
@@ -218,6 +221,7 @@ def stored_shape(mart: DataFrame) -> DataFrame:
 
 
 def volatility_ddl_shape_job(spark: SparkSession, root: str, at=None) -> DataFrame:
+    """The volatility mart of ``rates`` in the stored table's declared shape."""
     return stored_shape(volatility(_rates(spark, root), at))
 
 
@@ -241,6 +245,7 @@ def daily_returns(rates: DataFrame) -> DataFrame:
 
 
 def daily_returns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily returns of every ``rates`` row."""
     return daily_returns(_rates(spark, root))
 
 
@@ -261,6 +266,7 @@ def series_gaps(rates: DataFrame) -> DataFrame:
 
 
 def series_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar gaps of every ``rates`` series."""
     return series_gaps(_rates(spark, root))
 
 
@@ -289,6 +295,7 @@ def largest_moves(rates: DataFrame, k: int = 10) -> DataFrame:
 
 
 def largest_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest daily moves per currency."""
     return largest_moves(_rates(spark, root))
 
 
@@ -321,6 +328,7 @@ def cross_rates(rates: DataFrame) -> DataFrame:
 
 
 def cross_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cross rates per feed and day."""
     return cross_rates(_rates(spark, root))
 
 
@@ -346,6 +354,7 @@ def anomaly_report(rates: DataFrame, feeds: DataFrame, currencies: DataFrame) ->
 
 
 def anomaly_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility anomalies with feed and currency names."""
     return anomaly_report(
         _rates(spark, root), read_table(spark, root, "feeds"), read_table(spark, root, "currencies")
     )
@@ -370,6 +379,7 @@ def approx_return_quantiles(rates: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def approx_return_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Return percentiles per currency."""
     return approx_return_quantiles(_rates(spark, root))
 
 
@@ -407,6 +417,7 @@ def feed_outliers(rates: DataFrame, feeds: DataFrame, threshold_pct: float = 5.0
 
 
 def feed_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes against the cross-feed median."""
     return feed_outliers(_rates(spark, root), read_table(spark, root, "feeds"))
 
 
@@ -444,4 +455,5 @@ def rates_asof(rates: DataFrame) -> DataFrame:
 
 
 def rates_asof_job(spark: SparkSession, root: str) -> DataFrame:
+    """The rate in effect on every calendar day of each series."""
     return rates_asof(_rates(spark, root))

@@ -28,6 +28,7 @@ def currency_dimension(spark: SparkSession, currencies: DataFrame, codes=KEPT_CO
 
 
 def currency_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    """The kept codes with their names from ``currencies``."""
     return currency_dimension(spark, _t(spark, root, "currencies"))
 
 
@@ -43,30 +44,37 @@ def late_landings(raw: DataFrame, max_lag_days: int = 2) -> DataFrame:
 
 
 def late_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed-days of ``raw_quotes`` landed more than two days late."""
     return late_landings(_t(spark, root, "raw_quotes"))
 
 
 def feed_day_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality profile of every landed feed-day."""
     return quality.feed_day_quality(_t(spark, root, "raw_quotes"), _t(spark, root, "currencies"))
 
 
 def rejected_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed-days that cannot be loaded, per reason."""
     return quality.rejected_days(_t(spark, root, "raw_quotes"))
 
 
 def quarantine_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Kept rows that would break the load, with their first reason."""
     return quality.quarantine(_t(spark, root, "raw_quotes"))
 
 
 def key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (feed, day, code) keys among kept rows."""
     return quality.quote_key_violations(_t(spark, root, "raw_quotes"))
 
 
 def orphan_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quoted codes missing from the currency dimension."""
     return quality.orphan_codes(_t(spark, root, "raw_quotes"), _t(spark, root, "currencies"))
 
 
 def rates_integrity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Key violations of the ``rates`` table."""
     return quality.rates_integrity(_t(spark, root, "rates"), _t(spark, root, "currencies"))
 
 
@@ -88,6 +96,7 @@ def nominal_changes(raw: DataFrame) -> DataFrame:
 
 
 def nominal_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dates where a series changes its nominal."""
     return nominal_changes(_t(spark, root, "raw_quotes"))
 
 
@@ -120,6 +129,7 @@ def feed_coverage(feeds: DataFrame, raw: DataFrame, rates: DataFrame) -> DataFra
 
 
 def feed_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed and loaded history per registered feed."""
     return feed_coverage(_t(spark, root, "feeds"), _t(spark, root, "raw_quotes"), _t(spark, root, "rates"))
 
 
@@ -150,6 +160,7 @@ def name_mismatches(raw: DataFrame, currencies: DataFrame) -> DataFrame:
 
 
 def name_mismatches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed names that differ from the dimension's."""
     return name_mismatches(_t(spark, root, "raw_quotes"), _t(spark, root, "currencies"))
 
 
@@ -169,4 +180,5 @@ def approx_feeds_per_code(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def approx_feeds_per_code_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and estimated distinct feeds per code and month."""
     return approx_feeds_per_code(_t(spark, root, "raw_quotes"))

@@ -9,8 +9,10 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
+    """The DuckDB statement named ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
 def names() -> list[str]:
+    """Names of all statements in this folder."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
