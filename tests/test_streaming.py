@@ -66,3 +66,30 @@ def test_volatility_restart_with_late_rows(spark, sf001, split_rates):
         spark, split_rates, lambda s: smarts.maintain_volatility(spark, s, mart, hist, f"{split_rates}/vstate")
     )
     assert_same(storage.read_table(spark, mart, schemas.VOLATILITY), sf001, statement("volatility"))
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_document_stream_never_applies_an_older_fetch(spark, request, dataset):
+    """Newest fetches arrive first, older ones after a restart; the older ones must not win."""
+    from collections import Counter
+
+    from pyspark.sql import Window
+
+    root = request.getfixturevalue(dataset)
+    work = session.work_dir(spark, "doc_order")
+    docs = spark.read.schema(schemas.RATE_DOCS).parquet(f"{root}/rate_docs.parquet")
+    newest_first = Window.partitionBy("feed_id", "date").orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
+    ranked = docs.withColumn("k", F.row_number().over(newest_first))
+    ranked.where("k = 1").drop("k").coalesce(1).write.mode("append").parquet(f"{work}/src")
+    load.copy_landing(spark, root, f"{work}/landing")
+    catch_up.document_catch_up(
+        spark, catch_up.file_stream(spark, f"{work}/src", schemas.RATE_DOCS), f"{work}/landing", f"{work}/state"
+    )
+    ranked.where("k > 1").drop("k").coalesce(1).write.mode("append").parquet(f"{work}/src")
+    catch_up.document_catch_up(
+        spark, catch_up.file_stream(spark, f"{work}/src", schemas.RATE_DOCS), f"{work}/landing", f"{work}/state"
+    )
+    cols = ["feed_id", "date", *schemas.QUOTE_FIELDS]
+    streamed = Counter(tuple(r) for r in load.read_landing(spark, f"{work}/landing").select(*cols).collect())
+    merged = Counter(tuple(r) for r in load.raw_after_landing_job(spark, root).select(*cols).collect())
+    assert streamed == merged
