@@ -190,3 +190,13 @@ def test_running_sums_equal_sliding_frames(spark, sf001):
     for r in joined:
         for a, b in ((r.rolling_avg_30d, r.avg_rate), (r.rolling_volatility_30d, r.vol), (r.rolling_avg_return_30d, r.avg_ret)):
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    """The command-line entry writes a job's result as Parquet."""
+    from fxmart.__main__ import JOBS, main
+
+    assert "refresh_marts" in JOBS
+    out = tmp_path / "weekly"
+    assert main(["weekly_rates_for", "--root", sf001, "--arg", "day=2024-06-26", "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == marts.weekly_rates_for_job(spark, sf001).count()
