@@ -4,7 +4,7 @@
     python -m fxmart load_day --root /data/fx --arg day=2025-03-12 --out /data/out/load_day
 
 The job reads the tables under ``--root``. With ``--out`` its result is
-written there as Parquet (replacing what was there); without it, the row
+written there as Parquet (the path must not exist yet); without it, the row
 count is printed. ``--arg name=value`` passes keyword arguments such as
 ``day``, ``start``, ``end`` or ``cutoff``.
 """
@@ -94,7 +94,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"fxmart-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.root, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         print(result.count())
     return 0

@@ -107,14 +107,15 @@ def load_rates(
 
     Passing feed-days replace all their rates rows; failing ones are reported
     and leave ``rates`` as it was. Rerunning with the same input writes the
-    same rows.
+    same rows. Scratch tables go to a new folder under ``work``.
     """
+    work = session.fresh_dir(work, "load")
     flagged = quality.flag_kept(raw)
     counts_path = f"{work}/code_counts"
-    quality.code_counts(flagged).write.mode("overwrite").parquet(counts_path)
+    quality.code_counts(flagged).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     failing = quality.failing_days(counts)
-    failing.write.mode("overwrite").parquet(f"{work}/failing")
+    failing.write.parquet(f"{work}/failing")
     failing = spark.read.parquet(f"{work}/failing")
     days = raw.select("feed_id", "date").distinct()
     replaced = days.join(failing, ["feed_id", "date"], "left_anti").select(
@@ -123,12 +124,12 @@ def load_rates(
     rows = typed_rates(quality.passing_rows(flagged, failing), at)
     validate_rates(rows, currencies)
     replaced_path = f"{work}/replaced"
-    replaced.write.mode("overwrite").parquet(replaced_path)
+    replaced.write.parquet(replaced_path)
     replaced = spark.read.parquet(replaced_path)
     storage.replace_keys(
         spark, target, schemas.RATES, "rate_date", RATES_ORDER, rows, replaced, f"{work}/stage"
     )
-    quality.rejected_from_counts(counts).write.mode("overwrite").parquet(f"{work}/rejected")
+    quality.rejected_from_counts(counts).write.parquet(f"{work}/rejected")
     return LoadResult(replaced=replaced, rejected=spark.read.parquet(f"{work}/rejected"))
 
 
@@ -204,8 +205,10 @@ def refresh_volatility(
     each series as context, and replace the mart's rows of the same keys,
     together with mart rows of removed quotes. Every other row cannot change,
     so the mart equals a full rebuild, and a correction of an old day
-    rewrites only the months it reaches.
+    rewrites only the months it reaches. Scratch tables go to a new folder
+    under ``work``.
     """
+    work = session.fresh_dir(work, "volatility")
     since = changed.groupBy("feed_id").agg(F.min("rate_date").alias("since"))
     series = rates.join(since, "feed_id")
     before = Window.partitionBy("feed_id", "char_code").orderBy(F.col("rate_date").desc())
@@ -220,16 +223,16 @@ def refresh_volatility(
     input_path = f"{work}/volatility_input"
     context.drop("since").withColumn("in_zone", F.lit(False)).unionByName(
         zone.withColumn("in_zone", F.lit(True))
-    ).write.mode("overwrite").parquet(input_path)
+    ).write.parquet(input_path)
     rows = spark.read.parquet(input_path)
     affected_path = f"{work}/volatility_affected"
-    affected_rows(rows.where(F.col("in_zone")), changed, n + 1).write.mode("overwrite").parquet(affected_path)
+    affected_rows(rows.where(F.col("in_zone")), changed, n + 1).write.parquet(affected_path)
     affected = spark.read.parquet(affected_path).withColumnRenamed("char_code", "currency_code")
     recomputed = marts.volatility(rows.drop("in_zone"), at, n)
     recomputed = recomputed.join(affected, schemas.VOLATILITY_KEY, "left_semi")
     # written once: both the replaced keys and the new rows are read from this copy
     recomputed_path = f"{work}/volatility_rows"
-    recomputed.write.mode("overwrite").parquet(recomputed_path)
+    recomputed.write.parquet(recomputed_path)
     recomputed = spark.read.schema(schemas.VOLATILITY).parquet(recomputed_path)
     keys = affected.select(*schemas.VOLATILITY_KEY)
     if storage.table_exists(spark, mart_path):
@@ -240,7 +243,7 @@ def refresh_volatility(
         )
         keys = keys.unionByName(removed)
     keys_path = f"{work}/volatility_keys"
-    keys.distinct().write.mode("overwrite").parquet(keys_path)
+    keys.distinct().write.parquet(keys_path)
     storage.replace_keys(
         spark,
         mart_path,
@@ -296,10 +299,11 @@ def land_documents(spark: SparkSession, landing: str, docs: DataFrame, work: str
 
     The feed-days of chosen documents are replaced whole (a document with
     fewer codes removes the others); feed-days without a landable fetch are
-    written to ``{work}/unlandable`` and returned.
+    written to ``unlandable`` in a new folder under ``work`` and returned.
     """
+    work = session.fresh_dir(work, "landing")
     chosen_path = f"{work}/chosen"
-    documents.latest_landable(docs).write.mode("overwrite").parquet(chosen_path)
+    documents.latest_landable(docs).write.parquet(chosen_path)
     chosen = spark.read.parquet(chosen_path)
     rows = documents.landed_rows(chosen, session.stamp(at))
     storage.replace_keys(
@@ -313,7 +317,7 @@ def land_documents(spark: SparkSession, landing: str, docs: DataFrame, work: str
         f"{work}/landing_stage",
     )
     unlandable = documents.unlandable_days(docs).join(chosen.select("feed_id", "date"), ["feed_id", "date"], "left_anti")
-    unlandable.write.mode("overwrite").parquet(f"{work}/unlandable")
+    unlandable.write.parquet(f"{work}/unlandable")
     return spark.read.parquet(f"{work}/unlandable")
 
 

@@ -53,6 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def fresh_dir(parent: str, name: str) -> str:
+    """A new, uniquely named folder path under ``parent`` for one call's scratch tables.
+
+    Scratch tables are written there without overwriting, so nothing that
+    existed before the call is ever replaced.
+    """
+    return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/fxmart/{name}-{uuid.uuid4().hex[:12]}"

@@ -31,31 +31,30 @@ def file_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
 def _written(spark: SparkSession, batch: DataFrame, path: str, schema) -> DataFrame:
     """Write a micro-batch once and read it back, so the handler's several actions
     do not each re-read the source files."""
-    batch.write.mode("overwrite").parquet(path)
+    batch.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
+def _applied(spark: SparkSession, applied_path: str, order_cols) -> DataFrame | None:
+    """What each feed-day was last built from, from the append-only applied log."""
+    if not storage.table_exists(spark, applied_path):
+        return None
+    log = spark.read.parquet(applied_path)
+    return log.groupBy(*FEED_DAY).agg(F.max(F.struct(*order_cols)).alias("_applied"))
+
+
 def _newer_than_applied(spark: SparkSession, candidates: DataFrame, applied_path: str, order_cols) -> DataFrame:
     """Keep candidate feed-days whose (order_cols) is newer than what was applied before."""
-    if not storage.table_exists(spark, applied_path):
+    applied = _applied(spark, applied_path, order_cols)
+    if applied is None:
         return candidates
-    applied = spark.read.parquet(applied_path).select(
-        *FEED_DAY, F.struct(*order_cols).alias("_applied")
-    )
     joined = candidates.join(applied, FEED_DAY, "left")
     return joined.where(F.col("_applied").isNull() | (F.struct(*order_cols) > F.col("_applied"))).drop("_applied")
 
 
-def _record_applied(spark: SparkSession, applied_path: str, chosen: DataFrame, order_cols, stage: str) -> None:
-    """Fold the feed-days just applied into the applied-state table (latest per feed-day)."""
-    rows = chosen.select(*FEED_DAY, *order_cols)
-    if storage.table_exists(spark, applied_path):
-        rows = spark.read.parquet(applied_path).unionByName(rows)
-    latest = rows.groupBy(*FEED_DAY).agg(F.max(F.struct(*order_cols)).alias("_m")).select(
-        *FEED_DAY, *[F.col(f"_m.{c}").alias(c) for c in order_cols]
-    )
-    latest.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(applied_path)
+def _record_applied(applied_path: str, chosen: DataFrame, order_cols) -> None:
+    """Append the feed-days just applied to the applied log (never rewritten)."""
+    chosen.select(*FEED_DAY, *order_cols).write.mode("append").parquet(applied_path)
 
 
 def load_catch_up(
@@ -74,14 +73,14 @@ def load_catch_up(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
+        work = session.fresh_dir(f"{state}/batches", str(batch_id))
         batch = _written(spark, batch, f"{work}/input", schemas.RAW_QUOTES)
         # each feed-day loads from its latest landing in the batch only
         landings = batch.groupBy(*FEED_DAY).agg(F.max("landed_at").alias("landed_at"))
         fresh = _newer_than_applied(spark, landings, f"{state}/applied", ["landed_at"])
         rows = batch.join(fresh, [*FEED_DAY, "landed_at"], "left_semi")
         load.load_rates(spark, rates_path, rows, work, at, currencies)
-        _record_applied(spark, f"{state}/applied", fresh, ["landed_at"], f"{work}/applied")
+        _record_applied(f"{state}/applied", fresh, ["landed_at"])
 
     query = (
         landing.writeStream.foreachBatch(load_batch)
@@ -111,7 +110,7 @@ def document_catch_up(spark: SparkSession, fetches: DataFrame, landing_path: str
     """
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
+        work = session.fresh_dir(f"{state}/batches", str(batch_id))
         batch = _written(spark, batch, f"{work}/input", schemas.RATE_DOCS)
         chosen = documents.latest_landable(batch)
         chosen_path = f"{work}/chosen"
@@ -126,8 +125,8 @@ def document_catch_up(spark: SparkSession, fetches: DataFrame, landing_path: str
         )
         xml.with_parsed(batch).where(F.col("error").isNotNull()).select(
             "doc_id", "feed_id", "date", "http_status", "error"
-        ).write.mode("overwrite").parquet(f"{work}/unlandable")
-        _record_applied(spark, f"{state}/applied", chosen, ["fetched_at", "doc_id"], f"{work}/applied")
+        ).write.parquet(f"{work}/unlandable")
+        _record_applied(f"{state}/applied", chosen, ["fetched_at", "doc_id"])
 
     query = (
         fetches.writeStream.foreachBatch(land_batch)

@@ -33,9 +33,10 @@ from fxmart.streaming.catch_up import file_stream
 def refresh_weeks(spark: SparkSession, mart_path: str, history_path: str, touched: DataFrame, work: str, at=None) -> None:
     """Rebuild the weekly rows of the ``touched`` (feed_id, currency_code, week_start_date) keys
     from the rates history at ``history_path``, reading only the months those weeks span."""
+    work = session.fresh_dir(work, "weeks")
     touched = touched.distinct()
     touched_path = f"{work}/touched_weeks"
-    touched.write.mode("overwrite").parquet(touched_path)
+    touched.write.parquet(touched_path)
     touched = spark.read.parquet(touched_path)
     months = [r[0] for r in touched.select(F.trunc("week_start_date", "month")).distinct().collect()]
     # a week can reach into the next month; read that month too
@@ -54,7 +55,7 @@ def refresh_weeks(spark: SparkSession, mart_path: str, history_path: str, touche
 
 def _merge_into_history(spark: SparkSession, batch: DataFrame, history_path: str, work: str) -> DataFrame:
     """Write the batch once, merge it into the history by rates key, and return the batch rows."""
-    batch.write.mode("overwrite").parquet(f"{work}/rows")
+    batch.write.parquet(f"{work}/rows")
     rows = spark.read.schema(schemas.RATES).parquet(f"{work}/rows")
     storage.replace_keys(
         spark, history_path, schemas.RATES, "rate_date", load.RATES_ORDER, rows,
@@ -67,7 +68,7 @@ def maintain_weekly(spark: SparkSession, rates: DataFrame, mart_path: str, histo
     """Run until caught up: merge each batch into the history, then rebuild the weeks it touched."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
+        work = session.fresh_dir(f"{state}/batches", str(batch_id))
         rows = _merge_into_history(spark, batch, history_path, work)
         touched = rows.select(
             "feed_id", F.col("char_code").alias("currency_code"), dates.week_start("rate_date").alias("week_start_date")
@@ -95,7 +96,7 @@ def maintain_volatility(spark: SparkSession, rates: DataFrame, mart_path: str, h
     """Run until caught up: merge each batch into the history, then refresh the affected rows."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        work = f"{state}/batches/{batch_id}-{session.run_time().strftime('%Y%m%d%H%M%S')}"
+        work = session.fresh_dir(f"{state}/batches", str(batch_id))
         rows = _merge_into_history(spark, batch, history_path, work)
         changed = rows.select("feed_id", "rate_date").distinct()
         load.refresh_volatility(spark, mart_path, load.read_rates(spark, history_path), changed, work)
