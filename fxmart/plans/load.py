@@ -18,6 +18,7 @@ The flow of one load:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -186,16 +187,43 @@ def affected_rows(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
     return points.where(hit).select("feed_id", "char_code", "rate_date")
 
 
+def _context_rows(spark: SparkSession, rates_path: str, since: DataFrame, first_change, n: int):
+    """Rates of changed feeds from a lookback window that holds ``n`` rows of context per series.
+
+    Only months from the lookback start on are read (partition pruning). The
+    window starts three months before the first change and doubles while a
+    series has fewer than ``n`` rows before its feed's first changed day yet
+    still has older rows, so a daily refresh reads a few months, not the
+    whole history.
+    """
+    lookback = 92
+    while True:
+        start = first_change - dt.timedelta(days=lookback)
+        series = read_rates(spark, rates_path, start=start).join(since, "feed_id")
+        before = series.where(F.col("rate_date") < F.col("since"))
+        have = before.groupBy("feed_id", "char_code").agg(F.count(F.lit(1)).alias("n"))
+        short = series.select("feed_id", "char_code").distinct().join(have, ["feed_id", "char_code"], "left").where(
+            F.coalesce(F.col("n"), F.lit(0)) < n
+        )
+        older = read_rates(spark, rates_path, end=start - dt.timedelta(days=1)).join(
+            short, ["feed_id", "char_code"], "left_semi"
+        )
+        if older.isEmpty():
+            return series
+        lookback *= 2
+
+
 def refresh_volatility(
     spark: SparkSession,
     mart_path: str,
-    rates: DataFrame,
+    rates_path: str,
     changed: DataFrame,
     work: str,
     at=None,
     n: int = 30,
 ) -> None:
-    """Bring the volatility mart at ``mart_path`` up to date after ``changed`` feed-days.
+    """Bring the volatility mart at ``mart_path`` up to date after ``changed`` feed-days
+    of the rates table at ``rates_path``.
 
     ``changed`` holds (feed_id, rate_date) of replaced feed-days. Only rows a
     change can affect are rewritten: the changed row and the ``n`` rows after
@@ -209,8 +237,13 @@ def refresh_volatility(
     under ``work``.
     """
     work = session.fresh_dir(work, "volatility")
-    since = changed.groupBy("feed_id").agg(F.min("rate_date").alias("since"))
-    series = rates.join(since, "feed_id")
+    since_path = f"{work}/since"
+    changed.groupBy("feed_id").agg(F.min("rate_date").alias("since")).write.parquet(since_path)
+    since = spark.read.parquet(since_path)
+    first_change = since.agg(F.min("since")).first()[0]
+    if first_change is None:
+        return
+    series = _context_rows(spark, rates_path, since, first_change, n)
     before = Window.partitionBy("feed_id", "char_code").orderBy(F.col("rate_date").desc())
     context = (
         series.where(F.col("rate_date") < F.col("since"))
@@ -267,7 +300,7 @@ def _refresh(spark: SparkSession, root: str, name: str, raw: DataFrame, weekly:
     if weekly:
         marts.save_weekly(spark, marts.weekly_rates(updated, at), weekly_path, "overwrite")
     if vol:
-        refresh_volatility(spark, vol_path, updated, result.replaced, work, at)
+        refresh_volatility(spark, vol_path, rates_path, result.replaced, work, at)
     return work
 
 

@@ -99,7 +99,7 @@ def maintain_volatility(spark: SparkSession, rates: DataFrame, mart_path: str, h
         work = session.fresh_dir(f"{state}/batches", str(batch_id))
         rows = _merge_into_history(spark, batch, history_path, work)
         changed = rows.select("feed_id", "rate_date").distinct()
-        load.refresh_volatility(spark, mart_path, load.read_rates(spark, history_path), changed, work)
+        load.refresh_volatility(spark, mart_path, history_path, changed, work)
 
     query = (
         rates.writeStream.foreachBatch(merge)
