@@ -215,3 +215,12 @@ def test_saved_documents_keep_their_encoding(spark):
 
 def test_empty_load_reads_as_empty_table(spark, sf001):
     assert load.load_day_job(spark, sf001, day="1990-01-01").count() == 0
+
+
+def test_fetch_fails_the_day_on_error_when_asked(spark):
+    folder = tempfile.mkdtemp(prefix="fxmart-missing-")
+    requests = spark.createDataFrame(
+        [(1, dt.date(2026, 12, 1), f"file://{folder}/absent.xml")], "feed_id long, day date, url string"
+    )
+    with pytest.raises(Exception, match="HTTP status 0"):
+        http.fetch_documents(requests, concurrency=1, fail_on_error=True).collect()
