@@ -67,18 +67,20 @@ def load_catch_up(
 ) -> None:
     """Stream landed rows into the rates table until caught up.
 
-    ``landing`` is a streaming DataFrame of landing rows. Each micro-batch
-    loads the feed-days it holds, from their latest landing only, exactly as
-    a batch load does; rejected feed-days are written under ``state``.
+    ``landing`` is a streaming DataFrame of landing rows; a landing file holds
+    whole feed-days. Each micro-batch loads the feed-days it holds exactly as
+    a batch load does, unless a newer landing of the feed-day was applied
+    before; rejected feed-days are written under ``state``.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         work = session.fresh_dir(f"{state}/batches", str(batch_id))
         batch = _written(spark, batch, f"{work}/input", schemas.RAW_QUOTES)
-        # each feed-day loads from its latest landing in the batch only
+        # a feed-day loads from all its rows in the batch; its newest landing time
+        # decides whether it is newer than what was applied before
         landings = batch.groupBy(*FEED_DAY).agg(F.max("landed_at").alias("landed_at"))
         fresh = _newer_than_applied(spark, landings, f"{state}/applied", ["landed_at"])
-        rows = batch.join(fresh, [*FEED_DAY, "landed_at"], "left_semi")
+        rows = batch.join(fresh.select(*FEED_DAY), FEED_DAY, "left_semi")
         load.load_rates(spark, rates_path, rows, work, at, currencies)
         _record_applied(f"{state}/applied", fresh, ["landed_at"])
 

@@ -12,7 +12,9 @@ from fxmart.streaming import catch_up
 from fxmart.streaming import marts as smarts
 
 
-def test_load_catch_up_equals_upsert(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_load_catch_up_equals_upsert(spark, request, dataset):
+    sf001 = request.getfixturevalue(dataset)
     assert_same(catch_up.load_catch_up_job(spark, sf001), sf001, statement("rates_upsert"))
 
 
@@ -25,11 +27,15 @@ def test_document_catch_up_equals_merge(spark, sf001):
     assert streamed == merged
 
 
-def test_streaming_weekly_equals_batch(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_streaming_weekly_equals_batch(spark, request, dataset):
+    sf001 = request.getfixturevalue(dataset)
     assert_same(smarts.streaming_weekly_job(spark, sf001), sf001, statement("weekly_rates"))
 
 
-def test_streaming_volatility_equals_batch(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_streaming_volatility_equals_batch(spark, request, dataset):
+    sf001 = request.getfixturevalue(dataset)
     assert_same(smarts.streaming_volatility_job(spark, sf001), sf001, statement("volatility"))
 
 
