@@ -79,8 +79,8 @@ def _trunc4(x):
     return Decimal(repr(x)).quantize(Decimal("0.00000001")).quantize(Decimal("0.0001"), rounding=ROUND_DOWN)
 
 
-def test_stored_shape(spark, sf001):
-    cols, rows = duck(sf001, statement("volatility"))
+def test_stored_shape(spark, root):
+    cols, rows = duck(root, statement("volatility"))
     want = set()
     for r in rows:
         d = dict(zip(cols, r))
@@ -90,7 +90,7 @@ def test_stored_shape(spark, sf001):
             _trunc4(d["rolling_avg_30d"]), _trunc4(d["rolling_volatility_30d"]),
             round(d["z_score"] or 0.0, 6), 1 if d["is_anomaly"] else 0,
         ))
-    df = marts.volatility_ddl_shape_job(spark, sf001)
+    df = marts.volatility_ddl_shape_job(spark, root)
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "string", "bigint", "date", "decimal(10,4)", "decimal(10,4)", "decimal(10,4)", "decimal(10,4)",
         "decimal(10,4)", "double", "tinyint", "timestamp",
@@ -103,16 +103,16 @@ def test_stored_shape(spark, sf001):
     assert got == want
 
 
-def test_weekly_append_versions(spark, sf001):
-    store = pq.read_table(f"{sf001}/weekly_store.parquet").to_pylist()
+def test_weekly_append_versions(spark, root):
+    store = pq.read_table(f"{root}/weekly_store.parquet").to_pylist()
     latest = {}
     for r in store:
         k = (r["feed_id"], r["currency_code"], r["week_start_date"])
         if k not in latest or r["version"] > latest[k]["version"]:
             latest[k] = r
-    cols, rows = duck(sf001, statement("weekly_rates_for"))
+    cols, rows = duck(root, statement("weekly_rates_for"))
     new = {(d["feed_id"], d["currency_code"], d["week_start_date"]): d for d in (dict(zip(cols, r)) for r in rows)}
-    got = {(r.feed_id, r.currency_code, r.week_start_date): r for r in marts.weekly_append_versions_job(spark, sf001).collect()}
+    got = {(r.feed_id, r.currency_code, r.week_start_date): r for r in marts.weekly_append_versions_job(spark, root).collect()}
     assert set(got) == set(latest) | set(new)
     newest_stored = max(r["version"] for r in store)
     for k, r in got.items():
@@ -123,9 +123,9 @@ def test_weekly_append_versions(spark, sf001):
             assert r.avg_rate == latest[k]["avg_rate"] and r.open_rate == latest[k]["open_rate"]
 
 
-def test_daily_chain(spark, sf001):
+def test_daily_chain(spark, root):
     day = dt.date(2026, 12, 28)
-    landed = [(f, d, *rows) for (f, d), doc in latest_landable(sf001).items() if d == day for rows in doc["rows"]]
+    landed = [(f, d, *rows) for (f, d), doc in latest_landable(root).items() if d == day for rows in doc["rows"]]
     con = duckdb.connect()
     con.execute("CREATE TABLE raw_quotes (feed_id BIGINT, date DATE, NumCode VARCHAR, CharCode VARCHAR, Nominal VARCHAR, Name VARCHAR, Value VARCHAR)")
     if landed:
@@ -133,7 +133,7 @@ def test_daily_chain(spark, sf001):
     want = Counter((r[0], r[1], r[2], r[3], r[4], r[5]) for r in con.execute(statement("normalize_rates")).fetchall())
     got = Counter(
         (r.feed_id, r.rate_date, r.char_code, r.nominal, r.value, r.rate_per_unit)
-        for r in load.daily_chain_job(spark, sf001).collect()
+        for r in load.daily_chain_job(spark, root).collect()
     )
     assert got == want and got
 
