@@ -18,7 +18,9 @@ def test_load_catch_up_equals_upsert(spark, request, dataset):
     assert_same(catch_up.load_catch_up_job(spark, sf001), sf001, statement("rates_upsert"))
 
 
-def test_document_catch_up_equals_merge(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_document_catch_up_equals_merge(spark, request, dataset):
+    sf001 = request.getfixturevalue(dataset)
     cols = ["feed_id", "date", *schemas.QUOTE_FIELDS]
     from collections import Counter
 
