@@ -200,3 +200,20 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = tmp_path / "weekly"
     assert main(["weekly_rates_for", "--root", sf001, "--arg", "day=2024-06-26", "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == marts.weekly_rates_for_job(spark, sf001).count()
+
+
+def test_rows_a_change_reaches(spark):
+    """Changed days reach their own row and the 30 rows after it in each series of the feed."""
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(80)]
+    rows = spark.createDataFrame(
+        [(1, code, d) for code in ("USD", "EUR") for d in days if not (code == "EUR" and d == days[60])],
+        "feed_id long, char_code string, rate_date date",
+    )
+    # day 10 changed, and day 60 changed with EUR removed on it
+    changed = spark.createDataFrame([(1, days[10]), (1, days[60])], "feed_id long, rate_date date")
+    got = {(r.char_code, r.rate_date) for r in load.affected_rows(rows, changed, 31).collect()}
+    want = {("USD", d) for d in days[10:41] + days[60:80]}
+    eur = [d for d in days if d != days[60]]
+    want |= {("EUR", d) for d in eur[10:41]}
+    want |= {("EUR", d) for d in eur[eur.index(days[61]):][:31]}
+    assert got == want
