@@ -11,9 +11,11 @@ The flow of one load:
 3. validate the rows to be written (keys unique and non-NULL);
 4. replace whole feed-days in ``rates``: every landed feed-day without a
    problem, including those with no kept rows, which empties that day;
-5. refresh the marts: the weekly mart is rewritten, the volatility mart is
-   recomputed per feed from its first changed day, with the 30 earlier rows
-   of each series as context, so it equals a full rebuild.
+5. refresh the marts: the weekly mart is rewritten; for the volatility mart
+   a lookback window of rates partitions gives each series its 30 rows of
+   context, each changed feed is recomputed from its first changed day, and
+   only the changed rows and the 30 after each change are rewritten, so the
+   mart equals a full rebuild.
 """
 
 from __future__ import annotations
