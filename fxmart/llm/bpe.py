@@ -34,8 +34,11 @@ from fxmart.llm import tables
 # Words are split off before merging: contractions, letters, digits, other signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Texts to encode or decode at a time.
+ROWS = 500
+
 # Encoded words that a task keeps at hand, and the longest of them.
-KEPT_WORDS, KEPT_LENGTH = 1_000_000, 40
+KEPT_WORDS, KEPT_LENGTH = 200_000, 40
 
 
 def byte_names() -> dict[str, int]:
@@ -66,7 +69,7 @@ class MergeAutomaton:
             a, b, c = vocab[left], vocab[right], vocab[left + right]
             self.removed.setdefault((a, b), gadget)
             self.made.setdefault(c, (gadget, a, b))
-        self.has_arc = lru_cache(1 << 20)(self._has_arc)
+        self.has_arc = lru_cache(1 << 17)(self._has_arc)
 
     def _has_arc(self, last: int, token: int) -> bool:
         """Whether ``token`` may follow ``last``."""
@@ -172,7 +175,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value)
         for texts in batches:
-            yield _encode(texts, encoder)
+            for start in range(0, len(texts), ROWS):
+                yield _encode(texts.slice(start, ROWS), encoder)
 
     return docs.withColumn("tokens", tokens("text"))
 
@@ -189,7 +193,8 @@ def decode(encoded: DataFrame, tokenizer: str | None = None, column: str = "deco
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labels = _encoder(definition.value).automaton.labels
         for tokens in batches:
-            yield _decode(tokens, labels)
+            for start in range(0, len(tokens), ROWS):
+                yield _decode(tokens.slice(start, ROWS), labels)
 
     return encoded.withColumn(column, text("tokens"))
 

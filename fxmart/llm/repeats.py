@@ -75,20 +75,17 @@ def repeated_contexts(docs: DataFrame, symbols: Symbols, short: int, width: int,
     within: whether an earlier place in the same document counts; else only documents with a smaller id do.
 
     The first table (doc_id, start, end) has stretches that occur earlier as a
-    whole. The second (doc_id, anchor, first, last) has the first occurrence of
-    each context whose anchor also stands in other contexts.
+    whole. The second (doc_id, anchor, first, last, alike) has the first occurrence
+    of each context whose anchor also stands in other contexts, and how many those are.
     """
     found = anchor_table(docs, symbols, short, width)
     place = F.struct("doc_id", "first") if within else F.col("doc_id")
-    again = found.groupBy("anchor").agg(
-        F.min(place).alias("earliest"), F.max(place).alias("latest"), F.min("context").alias("c1"), F.max("context").alias("c2")
-    )
-    again = tables.written(
-        again.where(F.col("earliest") < F.col("latest")).select("anchor", (F.col("c1") != F.col("c2")).alias("mixed")), "anchors"
-    )
+    # Written, so that the joins below shuffle both sides themselves and can split a very common anchor.
+    again = tables.written(found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "anchors")
     hits = tables.written(found.join(again, "anchor"), "contexts")
     earliest = tables.written(hits.groupBy("context").agg(F.min(place).alias("earliest")), "earliest_contexts")
     hits = hits.join(earliest, "context")
     settled = hits.where(place > F.col("earliest")).select("doc_id", F.col("first").alias("start"), (F.col("last") + width).alias("end"))
-    left = hits.where(F.col("mixed") & (place == F.col("earliest"))).select("doc_id", "anchor", "first", "last")
-    return settled, left
+    firsts = tables.written(hits.where(place == F.col("earliest")).select("doc_id", "anchor", "first", "last"), "first_contexts")
+    alike = tables.written(firsts.groupBy("anchor").agg(F.count("*").alias("alike")).where(F.col("alike") > 1), "alike")
+    return settled, firsts.join(alike, "anchor")
