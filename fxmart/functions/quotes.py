@@ -19,8 +19,8 @@ KEPT_CODES = ("USD", "EUR", "GBP", "CNY", "JPY", "CHF", "HKD", "TRY")
 MAX_RATE = Decimal("999999.9999")
 
 # A plain decimal once the comma became a point: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 
 MALFORMED_VALUE = "malformed_value"
 OVERFLOW = "overflow"

@@ -22,27 +22,12 @@ from fxmart.functions.quotes import (
 
 FEED_DAY = ["feed_id", "date"]
 
-# A currency dimension lists codes of the world's currencies: a few hundred at most.
-DIMENSION_ROW_LIMIT = 10_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is checked before hinting, so a dimension that grows past the
-    bound falls back to a shuffled join instead of flooding every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def dimension_codes(currencies: DataFrame) -> DataFrame:
-    """Distinct non-NULL codes of the currency dimension, size-checked for broadcast."""
-    codes = currencies.select(F.col("char_code").alias("_dim_code")).where(
+    """Distinct non-NULL codes of the currency dimension, which Spark broadcasts if they are few."""
+    return currencies.select(F.col("char_code").alias("_dim_code")).where(
         F.col("_dim_code").isNotNull()
     ).distinct()
-    return bounded_broadcast(codes)
 
 
 def with_orphan_flag(df: DataFrame, currencies: DataFrame, code_col: str = "CharCode") -> DataFrame:

@@ -109,8 +109,12 @@ def read_months(spark: SparkSession, path: str, schema: T.StructType, months) ->
 
 
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType, day_col: str, order) -> None:
-    """Rebuild a table in full."""
+    """Rebuild a table in full: months that ``df`` has no rows for are emptied."""
+    before = existing_partitions(df.sparkSession, path)
     write_table(df, path, schema, day_col, order, mode="overwrite")
+    if before:
+        months = df.select(F.trunc(F.col(day_col), "month")).distinct().collect()
+        _clear_partitions(df.sparkSession, path, schema, sorted(before - {str(m[0]) for m in months}))
 
 
 def append_versions(df: DataFrame, path: str, schema: T.StructType, day_col: str, order) -> None:
@@ -151,8 +155,8 @@ def replace_keys(
 
     ``replaced`` holds the key columns that are replaced whole (for rates,
     ``feed_id`` and ``rate_date``); a key with no new rows is emptied. Rows of
-    other keys are kept as they are. ``new_rows`` must belong to replaced
-    keys. ``stage`` must be a fresh folder.
+    other keys are kept as they are. A new row that belongs to no replaced key
+    fails the write before the table changes. ``stage`` must be a fresh folder.
     """
     key_cols = replaced.columns
     replaced = replaced.distinct()
@@ -163,8 +167,9 @@ def replace_keys(
     ]
     if not months:
         return
-    # New rows belong to replaced keys; never let one reach a month that is not rewritten.
-    new_rows = new_rows.where(F.trunc(F.col(day_col), "month").isin(months))
+    stray = F.raise_error(F.lit(f"a new row has none of the replaced keys ({', '.join(key_cols)})")).cast("boolean")
+    new_rows = new_rows.join(replaced.withColumn("_replaced", F.lit(True)), key_cols, "left")
+    new_rows = new_rows.where(F.when(F.col("_replaced"), True).otherwise(stray)).drop("_replaced")
     existing = existing_partitions(spark, path)
     touched = [m for m in months if str(m) in existing]
     if not touched:

@@ -8,6 +8,8 @@ the series, never the currency alone.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,23 @@ def _frame_sums(df: DataFrame, n: int, extra_keys=()) -> DataFrame:
     return df.select(*others, *framed)
 
 
+def _places(ticks, parts=None) -> Column:
+    """A whole number of 1/10000 units (or of ``parts`` times as many) as decimal(10,4)."""
+    ticks = ticks if parts is None else (ticks / parts).cast("long")
+    return (ticks.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).try_cast("decimal(10,4)")
+
+
+def _root_ratio(spread, n) -> Column:
+    """The whole part of 100 * sqrt(spread) / n, exactly: the floating-point result is checked against the integers."""
+    near = F.floor(F.sqrt(spread.cast("double")) * 100 / n)
+
+    def fits(v):
+        v = v.cast("decimal(18,0)") * n.cast("decimal(5,0)")
+        return v * v <= spread * 10000
+
+    return F.when(fits(near + 1), near + 1).when(fits(near), near).otherwise(near - 1)
+
+
 def volatility_rows(
     rates: DataFrame,
     n: int = 30,
@@ -101,7 +120,9 @@ def volatility_rows(
     both divide by that deviation (NULL when it is 0). The statistics equal
     ``rolling_avg`` and ``rolling_volatility`` but come from exact running
     sums (see ``_frame_sums``); all windows share one partitioning and
-    ordering, so Spark plans one exchange and one sort.
+    ordering, so Spark plans one exchange and one sort. The ``_truncated``
+    columns are the mean rate and the deviation cut to four places, derived from
+    the same integers, so that a value on a step is never cut below it.
     """
     base = rates.select(*extra_keys, *SERIES, "rate_date", "rate_per_unit")
     df = _frame_sums(with_returns(base, extra_keys), n, extra_keys)
@@ -115,6 +136,8 @@ def volatility_rows(
         F.when(rate_n > 0, F.col("_rate_s") / rate_n / 10000.0).alias("rolling_avg_30d"),
         F.when(ret_n > 0, F.sqrt(spread.cast("double")) / ret_n / 100.0).alias("rolling_volatility_30d"),
         F.when(ret_n > 0, F.col("_ret_s") / ret_n / 100.0).alias("rolling_avg_return_30d"),
+        F.when(rate_n > 0, _places(F.col("_rate_s") - F.col("_rate_s") % rate_n, rate_n)).alias("rolling_avg_truncated"),
+        F.when(ret_n > 0, _places(_root_ratio(spread, ret_n))).alias("rolling_volatility_truncated"),
     )
     df = df.where(F.col("window_rows") == n)
     if score == "return":

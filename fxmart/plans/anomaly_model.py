@@ -30,28 +30,43 @@ MAD_TO_SD = 1.4826
 
 
 def fit(returns: DataFrame, quantile: float = 0.995, min_threshold: float = 3.0, min_days: int = 30, accuracy: int = 10_000) -> DataFrame:
-    """One model row per series with at least ``min_days`` returns: center, scale, threshold."""
+    """One model row per series: center, scale, threshold, and a reason if it can't be used to score.
+
+    A series has no usable model with fewer than ``min_days`` returns (``few_days``),
+    or if most of them are equal (``no_spread``).
+    """
     r = returns.where(F.col("daily_return_pct").isNotNull()).withColumn(
         "ret", F.col("daily_return_pct").cast("double")
     )
     center = r.groupBy(*SERIES).agg(
         F.percentile_approx("ret", 0.5, accuracy).alias("center"), F.count(F.lit(1)).alias("train_days")
-    ).where(F.col("train_days") >= min_days)
+    )
     dev = r.join(center, SERIES).withColumn("dev", F.abs(F.col("ret") - F.col("center")))
     scale = dev.groupBy(*SERIES).agg((F.percentile_approx("dev", 0.5, accuracy) * MAD_TO_SD).alias("scale"))
-    model = center.join(scale, SERIES).where(F.col("scale") > 0)
-    scored = dev.join(model.select(*SERIES, "scale"), SERIES).withColumn("s", F.col("dev") / F.col("scale"))
+    reason = F.when(F.col("train_days") < min_days, "few_days").when(F.col("scale") == 0, "no_spread")
+    model = center.join(scale, SERIES).withColumn("reason", reason)
+    usable = model.where(F.col("reason").isNull()).select(*SERIES, "scale")
+    scored = dev.join(usable, SERIES).withColumn("s", F.col("dev") / F.col("scale"))
     thresholds = scored.groupBy(*SERIES).agg(F.percentile_approx("s", quantile, accuracy).alias("q"))
-    return model.join(thresholds, SERIES).select(
-        *SERIES, "center", "scale", F.greatest(F.col("q"), F.lit(min_threshold)).alias("threshold"), "train_days"
+    threshold = F.when(F.col("reason").isNull(), F.greatest(F.col("q"), F.lit(min_threshold)))
+    return model.join(thresholds, SERIES, "left").select(
+        *SERIES, "center", "scale", threshold.alias("threshold"), "train_days", "reason"
     )
 
 
 def score(returns: DataFrame, model: DataFrame) -> DataFrame:
-    """Score returns with the series' model; series without a model are not scored."""
-    r = returns.where(F.col("daily_return_pct").isNotNull())
-    out = r.join(model, SERIES)
-    s = F.abs(F.col("daily_return_pct").cast("double") - F.col("center")) / F.col("scale")
+    """Score every row with its series' model; rows that can't be scored have a NULL score and a ``reason``.
+
+    Besides the model's reasons there are ``no_history`` (the series is new) and ``no_return``.
+    """
+    out = returns.join(model, SERIES, "left")
+    reason = (
+        F.when(F.col("daily_return_pct").isNull(), "no_return")
+        .when(F.col("train_days").isNull(), "no_history")
+        .otherwise(F.col("reason"))
+    )
+    distance = F.abs(F.col("daily_return_pct").cast("double") - F.col("center"))
+    s = F.when(reason.isNull(), distance / F.col("scale"))
     return out.select(
         *SERIES,
         "rate_date",
@@ -61,6 +76,7 @@ def score(returns: DataFrame, model: DataFrame) -> DataFrame:
         "threshold",
         s.alias("score"),
         (s > F.col("threshold")).alias("is_anomaly"),
+        reason.alias("reason"),
     )
 
 

@@ -20,7 +20,6 @@ from fxmart import schemas, session
 from fxmart.operators import storage
 from fxmart.operators.aggregates import period_rates
 from fxmart.operators.filters import calendar_week, trailing_days
-from fxmart.operators.quality import bounded_broadcast
 from fxmart.operators.windows import (
     latest_version,
     volatility_rows,
@@ -59,7 +58,8 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
 
 def save_weekly(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store weekly rows ordered by series and week; ``mode`` 'overwrite' or 'append'."""
-    storage.write_table(df, path, schemas.WEEKLY, "week_start_date", WEEKLY_ORDER, mode=mode)
+    save = storage.overwrite_table if mode == "overwrite" else storage.append_versions
+    save(df, path, schemas.WEEKLY, "week_start_date", WEEKLY_ORDER)
     return storage.read_table(spark, path, schemas.WEEKLY)
 
 
@@ -186,43 +186,32 @@ def incremental_replay_job(spark: SparkSession, root: str, start="2024-06-01", e
     return incremental_replay(_rates(spark, root), start, end)
 
 
-def _trunc4(x) -> "F.Column":
-    """A double truncated toward zero to 4 places, as decimal(10,4).
-
-    The double is first rounded to 8 places: a mean of 4-place rates is often
-    exactly a 4-place value, and summing doubles can land a hair below it,
-    which a bare truncation would turn into a lost tick.
-    """
-    d = F.round(x.cast("decimal(38,18)"), 8)
-    return F.when(d >= 0, F.floor(d, 4)).otherwise(F.ceil(d, 4)).try_cast("decimal(10,4)")
-
-
-def stored_shape(mart: DataFrame) -> DataFrame:
-    """Conform volatility rows to the stored table's declared types.
+def stored_shape(rows: DataFrame, at=None) -> DataFrame:
+    """Conform the rows of ``volatility_rows`` to the stored table's declared types.
 
     Statistics are truncated toward zero to 4 places, NULLs become 0, the flag
     becomes 0/1 and the mean-return column is dropped; columns match by name.
     """
     zero = F.lit(0).cast(schemas.RATE)
-    out = mart.select(
+    out = rows.select(
         "currency_code",
         "feed_id",
         "rate_date",
         F.coalesce("rate_per_unit", zero).alias("rate_per_unit"),
         F.coalesce("daily_return_pct", zero).alias("daily_return_pct"),
         F.coalesce("daily_return_abs", zero).alias("daily_return_abs"),
-        F.coalesce(_trunc4(F.col("rolling_avg_30d")), zero).alias("rolling_avg_30d"),
-        F.coalesce(_trunc4(F.col("rolling_volatility_30d")), zero).alias("rolling_volatility_30d"),
+        F.coalesce("rolling_avg_truncated", zero).alias("rolling_avg_30d"),
+        F.coalesce("rolling_volatility_truncated", zero).alias("rolling_volatility_30d"),
         F.coalesce("z_score", F.lit(0.0)).alias("z_score"),
         F.when(F.col("is_anomaly"), F.lit(1)).otherwise(F.lit(0)).cast("tinyint").alias("is_anomaly"),
-        "version",
+        session.stamp(at).alias("version"),
     )
     return storage.conform(out, schemas.VOLATILITY_STORED)
 
 
 def volatility_ddl_shape_job(spark: SparkSession, root: str, at=None) -> DataFrame:
     """The volatility mart of ``rates`` in the stored table's declared shape."""
-    return stored_shape(volatility(_rates(spark, root), at))
+    return stored_shape(volatility_rows(_rates(spark, root)), at)
 
 
 # ------------------------------------------------------- analyses on returns
@@ -335,9 +324,7 @@ def cross_rates_job(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_report(rates: DataFrame, feeds: DataFrame, currencies: DataFrame) -> DataFrame:
     """The volatility mart's anomalies with feed and currency names, for review."""
     anomalies = volatility_rows(rates).where(F.col("is_anomaly"))
-    names = bounded_broadcast(
-        currencies.select(F.col("char_code").alias("currency_code"), F.col("name").alias("currency_name"))
-    )
+    names = currencies.select(F.col("char_code").alias("currency_code"), F.col("name").alias("currency_name"))
     report = anomalies.join(feeds.select("feed_id", "feed_name"), "feed_id", "left").join(
         names, "currency_code", "left"
     )

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from fxmart.functions import dates
 from fxmart.functions.quotes import DIGITS, KEPT_CODES
 from fxmart.operators import quality
-from fxmart.operators.quality import bounded_broadcast
 from fxmart.sources.tables import read_table
 
 
@@ -24,7 +23,7 @@ def currency_dimension(spark: SparkSession, currencies: DataFrame, codes=KEPT_CO
     """The kept codes with their display names as stored (NULL when the dimension lacks a code)."""
     kept = spark.createDataFrame([(c,) for c in codes], "char_code string")
     names = currencies.select("char_code", "name")
-    return kept.join(bounded_broadcast(names), "char_code", "left").select("char_code", "name")
+    return kept.join(names, "char_code", "left").select("char_code", "name")
 
 
 def currency_dimension_job(spark: SparkSession, root: str) -> DataFrame:
@@ -148,10 +147,8 @@ def name_mismatches(raw: DataFrame, currencies: DataFrame) -> DataFrame:
     pairs = raw.where(F.col("CharCode").isNotNull() & F.col("Name").isNotNull()).groupBy(
         F.col("CharCode").alias("char_code"), F.col("Name").alias("name")
     ).agg(F.count(F.lit(1)).alias("rows"))
-    dim = bounded_broadcast(
-        currencies.where(F.col("char_code").isNotNull()).select(
-            F.col("char_code").alias("dim_code"), F.col("name").alias("dim_name")
-        )
+    dim = currencies.where(F.col("char_code").isNotNull()).select(
+        F.col("char_code").alias("dim_code"), F.col("name").alias("dim_name")
     )
     joined = pairs.join(dim, F.col("char_code") == F.col("dim_code"), "inner")
     differ = joined.where(~F.col("name").eqNullSafe(F.col("dim_name")))

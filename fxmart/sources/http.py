@@ -30,14 +30,17 @@ from fxmart.schemas import RATE_DOCS
 _DECLARED = re.compile(rb"""^\s*<\?xml[^>]*encoding=["']([A-Za-z0-9._-]+)["']""")
 
 
-def decode_document(body: bytes) -> str:
-    """Decode a document with the encoding its XML declaration names (utf-8 by default)."""
-    m = _DECLARED.match(body[:200])
+def decode_document(body: bytes) -> str | None:
+    """Decode a document with the encoding its XML declaration names (utf-8 by default).
+
+    None if the encoding is unknown or the bytes don't fit it; such a document is then reported as malformed.
+    """
+    m = _DECLARED.match(body)
     encoding = m.group(1).decode("ascii") if m else "utf-8"
     try:
         return body.decode(encoding)
     except (LookupError, UnicodeDecodeError):
-        return body.decode("utf-8", errors="replace")
+        return None
 
 
 def fetch_one(url: str, timeout: float) -> tuple[int, str | None]:
@@ -53,13 +56,22 @@ def fetch_one(url: str, timeout: float) -> tuple[int, str | None]:
         return 0, None
 
 
+# Columns of a fetch, and how many fetches a task holds before passing them on.
+FETCHED = ["feed_id", "date", "fetched_at", "http_status", "xml"]
+HELD = 20
+
+
 def fetch_documents(
     requests: DataFrame,
     concurrency: int = 8,
     timeout: float = 30.0,
-    fail_on_error: bool = False,
+    fail_on_error: bool = True,
 ) -> DataFrame:
-    """Fetch every (feed_id, day, url) request; one fetch-log row per request."""
+    """Fetch every (feed_id, day, url) request; one fetch-log row per request.
+
+    An answer other than 200 fails the run, unless ``fail_on_error`` is off.
+    Each action on the result fetches again, so write it before using it twice.
+    """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -69,7 +81,10 @@ def fetch_documents(
                 if fail_on_error and status != 200:
                     raise RuntimeError(f"feed {row.feed_id} day {row.day}: HTTP status {status} from {row.url}")
                 out.append((row.feed_id, row.day, dt.datetime.now(dt.timezone.utc), status, text))
-            yield pd.DataFrame(out, columns=["feed_id", "date", "fetched_at", "http_status", "xml"])
+                if len(out) == HELD:
+                    yield pd.DataFrame(out, columns=FETCHED)
+                    out = []
+            yield pd.DataFrame(out, columns=FETCHED)
 
     schema = "feed_id long, date date, fetched_at timestamp, http_status int, xml string"
     fetched = requests.select("feed_id", "day", "url").repartition(concurrency).mapInPandas(fetch, schema)

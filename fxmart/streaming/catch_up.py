@@ -1,12 +1,15 @@
 """Catch-up loaders: landed quotes into rates, fetched documents into the landing table.
 
-Both keep, next to the checkpoint, a small table of what each feed-day was
-last built from (its landing time or its fetch), so a batch never applies an
-older landing or fetch over a newer one, whatever order files arrive in.
+A landed feed-day is always loaded from all its rows in the landing table. The
+document loader keeps, next to the checkpoint, a small table of the fetch that
+each feed-day was last landed from, so a batch never applies an older fetch over
+a newer one, whatever order files arrive in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from fxmart import schemas, session
 from fxmart.operators import storage
 from fxmart.plans import documents, load
 from fxmart.sources import xml
+from fxmart.sources.tables import read_table, table_path
 
 FEED_DAY = ["feed_id", "date"]
 
@@ -28,6 +32,18 @@ def file_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Table ``name`` under ``root`` as a file stream, whether it is one file or a folder.
+
+    Files in subfolders belong to the table too, such as those of month partitions.
+    """
+    path = table_path(root, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return file_stream(spark, root, schema, f"{name}.parquet")
+
+
 def _written(spark: SparkSession, batch: DataFrame, path: str, schema) -> DataFrame:
     """Write a micro-batch once and read it back, so the handler's several actions
     do not each re-read the source files."""
@@ -60,6 +76,7 @@ def _record_applied(applied_path: str, chosen: DataFrame, order_cols) -> None:
 def load_catch_up(
     spark: SparkSession,
     landing: DataFrame,
+    landed: Callable[[], DataFrame],
     rates_path: str,
     state: str,
     at=None,
@@ -67,22 +84,21 @@ def load_catch_up(
 ) -> None:
     """Stream landed rows into the rates table until caught up.
 
-    ``landing`` is a streaming DataFrame of landing rows; a landing file holds
-    whole feed-days. Each micro-batch loads the feed-days it holds exactly as
-    a batch load does, unless a newer landing of the feed-day was applied
-    before; rejected feed-days are written under ``state``.
+    ``landing`` is a streaming DataFrame of landing rows, and ``landed`` reads
+    the same table as it stands. A micro-batch only names the feed-days that
+    changed. Each is loaded from all its landed rows, as a batch load does, so a
+    feed-day may be split over files and files may come in any order. Rejected
+    feed-days are written under ``state``.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         work = session.fresh_dir(f"{state}/batches", str(batch_id))
-        batch = _written(spark, batch, f"{work}/input", schemas.RAW_QUOTES)
-        # a feed-day loads from all its rows in the batch; its newest landing time
-        # decides whether it is newer than what was applied before
-        landings = batch.groupBy(*FEED_DAY).agg(F.max("landed_at").alias("landed_at"))
-        fresh = _newer_than_applied(spark, landings, f"{state}/applied", ["landed_at"])
-        rows = batch.join(fresh.select(*FEED_DAY), FEED_DAY, "left_semi")
+        changed = _written(spark, batch.select(*FEED_DAY).distinct(), f"{work}/changed", "feed_id long, date date")
+        first, last = changed.agg(F.min("date"), F.max("date")).first()
+        if first is None:
+            return
+        rows = landed().where(F.col("date").between(first, last)).join(changed, FEED_DAY, "left_semi")
         load.load_rates(spark, rates_path, rows, work, at, currencies)
-        _record_applied(f"{state}/applied", fresh, ["landed_at"])
 
     query = (
         landing.writeStream.foreachBatch(load_batch)
@@ -97,8 +113,8 @@ def load_catch_up_job(spark: SparkSession, root: str, at=None) -> DataFrame:
     """Stream ``raw_quotes`` into a copy of rates until caught up; return the whole table."""
     work = session.work_dir(spark, "load_catch_up")
     load.copy_rates(spark, root, f"{work}/rates")
-    landing = file_stream(spark, root, schemas.RAW_QUOTES, "raw_quotes.parquet")
-    load_catch_up(spark, landing, f"{work}/rates", work, at)
+    landing = table_stream(spark, root, "raw_quotes", schemas.RAW_QUOTES)
+    load_catch_up(spark, landing, lambda: read_table(spark, root, "raw_quotes"), f"{work}/rates", work, at)
     return load.read_rates(spark, f"{work}/rates")
 
 
@@ -143,6 +159,6 @@ def document_catch_up_job(spark: SparkSession, root: str, at=None) -> DataFrame:
     """Stream ``rate_docs`` into a copy of the landing table until caught up; return it whole."""
     work = session.work_dir(spark, "document_catch_up")
     load.copy_landing(spark, root, f"{work}/landing")
-    fetches = file_stream(spark, root, schemas.RATE_DOCS, "rate_docs.parquet")
+    fetches = table_stream(spark, root, "rate_docs", schemas.RATE_DOCS)
     document_catch_up(spark, fetches, f"{work}/landing", work, at)
     return load.read_landing(spark, f"{work}/landing")

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from fxmart import schemas, session
 from fxmart.functions import dates
 from fxmart.operators import storage
+from fxmart.operators.windows import latest_version
 from fxmart.plans import load, marts
-from fxmart.streaming.catch_up import file_stream
+from fxmart.streaming.catch_up import table_stream
 
 
 def refresh_weeks(spark: SparkSession, mart_path: str, history_path: str, touched: DataFrame, work: str, at=None) -> None:
@@ -54,8 +55,11 @@ def refresh_weeks(spark: SparkSession, mart_path: str, history_path: str, touche
 
 
 def _merge_into_history(spark: SparkSession, batch: DataFrame, history_path: str, work: str) -> DataFrame:
-    """Write the batch once, merge it into the history by rates key, and return the batch rows."""
-    batch.write.parquet(f"{work}/rows")
+    """Write the batch once, merge it into the history by rates key, and return the batch rows.
+
+    Of several versions of a rate in the batch, the one loaded last counts.
+    """
+    latest_version(batch, schemas.RATES_KEY, "loaded_at").write.parquet(f"{work}/rows")
     rows = spark.read.schema(schemas.RATES).parquet(f"{work}/rows")
     storage.replace_keys(
         spark, history_path, schemas.RATES, "rate_date", load.RATES_ORDER, rows,
@@ -87,7 +91,7 @@ def maintain_weekly(spark: SparkSession, rates: DataFrame, mart_path: str, histo
 def streaming_weekly_job(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the weekly mart from ``rates`` read as a stream; return the final mart."""
     work = session.work_dir(spark, "streaming_weekly")
-    rates = file_stream(spark, root, schemas.RATES, "rates.parquet")
+    rates = table_stream(spark, root, "rates", schemas.RATES)
     maintain_weekly(spark, rates, f"{work}/mart", f"{work}/history", work)
     return storage.read_table(spark, f"{work}/mart", schemas.WEEKLY)
 
@@ -113,6 +117,6 @@ def maintain_volatility(spark: SparkSession, rates: DataFrame, mart_path: str, h
 def streaming_volatility_job(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the volatility mart from ``rates`` read as a stream; return the final mart."""
     work = session.work_dir(spark, "streaming_volatility")
-    rates = file_stream(spark, root, schemas.RATES, "rates.parquet")
+    rates = table_stream(spark, root, "rates", schemas.RATES)
     maintain_volatility(spark, rates, f"{work}/mart", f"{work}/history", work)
     return storage.read_table(spark, f"{work}/mart", schemas.VOLATILITY)

@@ -3,11 +3,12 @@ fetching, name checks and the learned anomaly model, each against a brute-force
 
 import datetime as dt
 import math
+import math
 import os
 import tempfile
 import unicodedata
 from collections import Counter, defaultdict
-from decimal import ROUND_DOWN, Decimal
+from decimal import Decimal
 
 import duckdb
 import pyarrow.parquet as pq
@@ -72,22 +73,37 @@ def test_feeds_per_code_within_five_percent(spark, root):
             assert abs(got[k].feeds - exact) <= 0.05 * exact
 
 
-def _trunc4(x):
-    """Truncate a mean of 4-place values: round away float noise at 8 places, then cut to 4."""
-    if x is None:
-        return Decimal(0)
-    return Decimal(repr(x)).quantize(Decimal("0.00000001")).quantize(Decimal("0.0001"), rounding=ROUND_DOWN)
+def _exact_statistics(root):
+    """(feed_id, code, day) -> mean rate and deviation of returns over 30 rows, cut to four places with whole numbers."""
+    series, out = defaultdict(list), {}
+    cols, rows = duck(root, statement("daily_returns"))
+    for r in rows:
+        d = dict(zip(cols, r))
+        series[d["feed_id"], d["currency_code"]].append(d)
+    for key, days in series.items():
+        days.sort(key=lambda d: d["rate_date"])
+        for i in range(29, len(days)):
+            frame = days[i - 29 : i + 1]
+            rates = [int(d["rate_per_unit"] * 10000) for d in frame if d["rate_per_unit"] is not None]
+            returns = [int(d["daily_return_pct"] * 100) for d in frame if d["daily_return_pct"] is not None]
+            n, mean, spread = len(returns), Decimal(0), Decimal(0)
+            if rates:
+                mean = Decimal(sum(rates) // len(rates)) / 10000
+            if n:
+                spread = Decimal(math.isqrt(10000 * (n * sum(x * x for x in returns) - sum(returns) ** 2) // n**2)) / 10000
+            out[(*key, days[i]["rate_date"])] = mean, spread
+    return out
 
 
 def test_stored_shape(spark, root):
     cols, rows = duck(root, statement("volatility"))
-    want = set()
+    exact, want = _exact_statistics(root), set()
     for r in rows:
         d = dict(zip(cols, r))
         want.add((
             d["feed_id"], d["currency_code"], d["rate_date"],
             d["rate_per_unit"] or Decimal(0), d["daily_return_pct"] or Decimal(0), d["daily_return_abs"] or Decimal(0),
-            _trunc4(d["rolling_avg_30d"]), _trunc4(d["rolling_volatility_30d"]),
+            *exact[d["feed_id"], d["currency_code"], d["rate_date"]],
             round(d["z_score"] or 0.0, 6), 1 if d["is_anomaly"] else 0,
         ))
     df = marts.volatility_ddl_shape_job(spark, root)
@@ -167,7 +183,7 @@ def test_fetch_documents_from_files(spark):
     requests = request_urls(feeds, "2026-12-01", "2026-12-01")
     # a query string is part of a file name, so point the requests at the bare files
     requests = requests.withColumn("url", F.regexp_replace("url", r"\?date_req=.*$", ""))
-    fetched = http.fetch_documents(requests, concurrency=2)
+    fetched = http.fetch_documents(requests, concurrency=2, fail_on_error=False)
     rows = {r.feed_id: r for r in fetched.collect()}
     assert rows[1].http_status == 200 and rows[2].http_status == 0
     parsed = xml.explode_quotes(xml.landable(fetched), ["feed_id"]).collect()
