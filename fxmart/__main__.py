@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fxmart.plans import anomaly_model, documents, load, marts, reports
+from fxmart.plans import analysis, anomaly_model, corrections, documents, load, marts, reports
 from fxmart.sources import tables
 from fxmart.streaming import catch_up
 from fxmart.streaming import marts as streaming_marts
@@ -51,6 +51,11 @@ JOBS = {
     "anomaly_report": marts.anomaly_report_job,
     "approx_return_quantiles": marts.approx_return_quantiles_job,
     "learned_anomaly_model": anomaly_model.learned_anomaly_model_job,
+    "return_correlations": analysis.return_correlations_job,
+    "rate_dashboard": analysis.rate_dashboard_job,
+    "converted_payments": analysis.converted_payments_job,
+    "rates_as_known": corrections.rates_as_known_job,
+    "volatility_correction": corrections.volatility_correction_job,
     "currency_dimension": reports.currency_dimension_job,
     "late_landings": reports.late_landings_job,
     "feed_day_quality": reports.feed_day_quality_job,

@@ -21,13 +21,13 @@ def _ticks(rate: Column) -> Column:
     return (rate * 10000).cast("long")
 
 
-def pct_return(rate, prev) -> Column:
-    """``trunc4(rate / prev) * 100 - 100`` as decimal(10,4); NULL if either is NULL or prev is 0."""
+def pct_return(rate, prev, kind: str = "decimal(10,4)") -> Column:
+    """``trunc4(rate / prev) * 100 - 100`` as ``kind``; NULL if either is NULL or prev is 0."""
     r, p = _col(rate), _col(prev)
     # integral division truncates toward zero, which is the truncation asked for
     ratio_ticks = F.call_function("div", _ticks(r) * 10000, _ticks(p))
     pct = (ratio_ticks - 10000).cast("decimal(20,0)") / F.lit(100)
-    return F.when(p != 0, pct.try_cast("decimal(10,4)"))
+    return F.when(p != 0, pct.try_cast(kind))
 
 
 def abs_return(rate, prev) -> Column:

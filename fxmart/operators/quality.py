@@ -50,34 +50,33 @@ def flag_kept(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     )
 
 
-def code_counts(flagged: DataFrame) -> DataFrame:
-    """Per (feed_id, date, code): rows, and rows with each value or nominal problem.
+def day_counts(flagged: DataFrame, codes=KEPT_CODES, by=FEED_DAY) -> DataFrame:
+    """Per feed-day: rows with each value or nominal problem, and ``codes``, the rows of each kept code.
 
-    A plain grouped aggregate, combined map-side before its shuffle, so even a
-    feed-day holding a large share of all rows (repeated copies) is reduced
-    to one partial row per task.
+    A plain grouped aggregate with one counter per code, combined map-side, so its
+    shuffle carries one row per feed-day and task, however many rows a feed-day has.
     """
 
     def n(cond):
-        return F.sum(cond.cast("long"))
+        return F.coalesce(F.sum(cond.cast("long")), F.lit(0).cast("long"))
 
-    return flagged.groupBy(*FEED_DAY, "CharCode").agg(
-        F.count(F.lit(1)).alias("code_rows"),
+    return flagged.groupBy(*by).agg(
         n(F.col("value_problem") == MALFORMED_VALUE).alias("malformed"),
         n(F.col("value_problem") == OVERFLOW).alias("overflow"),
         n(F.col("nominal_problem").isNotNull()).alias("bad_nominal"),
         n(F.col("value_problem").isNotNull() | F.col("nominal_problem").isNotNull()).alias("problem_rows"),
+        F.array(*[F.struct(F.lit(c).alias("code"), n(F.col("CharCode") == c).alias("rows")) for c in codes]).alias("codes"),
     )
 
 
-def failing_days(counts: DataFrame) -> DataFrame:
-    """Feed-days with a problem row or a repeated code: they load nothing.
+def _repeated(counts: str = "codes"):
+    """The codes that a feed-day holds more than once, with their rows."""
+    return F.filter(counts, lambda c: c["rows"] > 1)
 
-    A feed-day may appear once per offending code; anti joins against it do
-    not need it distinct, which saves a shuffle.
-    """
-    bad = (F.col("problem_rows") > 0) | (F.col("code_rows") > 1)
-    return counts.where(bad).select(*FEED_DAY)
+
+def failing_days(counts: DataFrame, by=FEED_DAY) -> DataFrame:
+    """Feed-days with a problem row or a repeated code: they load nothing."""
+    return counts.where((F.col("problem_rows") > 0) | (F.size(_repeated()) > 0)).select(*by)
 
 
 def passing_rows(flagged: DataFrame, failing: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def kept_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     counts and are joined back; they are rare, so that side is small.
     """
     flagged = flag_kept(raw, codes)
-    repeated = code_counts(flagged).where(F.col("code_rows") > 1).select(*FEED_DAY, "CharCode", "code_rows")
+    repeated = day_counts(flagged, codes).select(*FEED_DAY, F.inline(_repeated())).toDF(*FEED_DAY, "CharCode", "code_rows")
     rows = flagged.join(repeated, [*FEED_DAY, "CharCode"], "left").withColumn(
         "code_rows", F.coalesce(F.col("code_rows"), F.lit(1).cast("long"))
     )
@@ -115,26 +114,18 @@ def kept_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
 
 def rejected_from_counts(counts: DataFrame) -> DataFrame:
     """Per feed-day and reason, the kept rows showing it (only non-zero counts)."""
-    per_code = counts.select(
-        *FEED_DAY,
-        F.explode(
-            F.array(
-                F.struct(F.lit(MALFORMED_VALUE).alias("reason"), F.col("malformed").alias("n")),
-                F.struct(F.lit(OVERFLOW).alias("reason"), F.col("overflow").alias("n")),
-                F.struct(F.lit(BAD_NOMINAL).alias("reason"), F.col("bad_nominal").alias("n")),
-                F.struct(
-                    F.lit(DUPLICATE_CODE).alias("reason"),
-                    F.when(F.col("code_rows") > 1, F.col("code_rows")).otherwise(F.lit(0)).alias("n"),
-                ),
-            )
-        ).alias("r"),
-    ).where(F.col("r.n") > 0)
-    return per_code.groupBy(*FEED_DAY, F.col("r.reason").alias("reason")).agg(F.sum("r.n").cast("long").alias("rows"))
+    repeated_rows = F.aggregate(_repeated(), F.lit(0).cast("long"), lambda total, c: total + c["rows"])
+    reasons = {
+        MALFORMED_VALUE: F.col("malformed"), OVERFLOW: F.col("overflow"),
+        BAD_NOMINAL: F.col("bad_nominal"), DUPLICATE_CODE: repeated_rows,
+    }
+    listed = F.array(*[F.struct(F.lit(reason).alias("reason"), rows.alias("rows")) for reason, rows in reasons.items()])
+    return counts.select(*FEED_DAY, F.inline(listed)).where(F.col("rows") > 0)
 
 
 def rejected_days(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     """Per feed-day and reason, the number of kept rows showing it (only non-zero counts)."""
-    return rejected_from_counts(code_counts(flag_kept(raw, codes)))
+    return rejected_from_counts(day_counts(flag_kept(raw, codes), codes))
 
 
 def quarantine(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:

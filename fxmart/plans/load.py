@@ -3,7 +3,7 @@
 The flow of one load:
 
 1. flag every kept-currency row of the landing table (value and nominal
-   problems) and count rows per feed-day and code -- a pre-aggregated
+   problems) and count problems and codes per feed-day -- a pre-aggregated
    shuffle; the counts are written once and give both the failing feed-days
    and the report of rejected ones;
 2. keep the rows of the other feed-days with an anti join against the few
@@ -39,8 +39,8 @@ LANDING_ORDER = ["feed_id", "date"]
 # ------------------------------------------------------------------ normalise
 
 
-def typed_rates(rows: DataFrame, at=None) -> DataFrame:
-    """Typed rates rows from kept landing rows of passing feed-days."""
+def typed_rates(rows: DataFrame, at=None, keep=()) -> DataFrame:
+    """Typed rates rows from kept landing rows of passing feed-days, with the columns in ``keep`` as they are."""
     value, nominal = parse_value("Value"), parse_nominal("Nominal")
     return rows.select(
         "feed_id",
@@ -50,17 +50,18 @@ def typed_rates(rows: DataFrame, at=None) -> DataFrame:
         value.alias("value"),
         rate_per_unit(value, nominal).alias("rate_per_unit"),
         session.stamp(at).alias("loaded_at"),
+        *keep,
     )
 
 
 def normalize_rates(raw: DataFrame, at=None, codes=KEPT_CODES) -> DataFrame:
     """Landed all-string quotes to typed rates; feed-days with a problem give no rows.
 
-    Problems are counted per feed-day and code in a pre-aggregated shuffle;
+    Problems and codes are counted per feed-day in a pre-aggregated shuffle;
     the kept rows only meet the (few) failing feed-days in an anti join.
     """
     flagged = quality.flag_kept(raw, codes)
-    failing = quality.failing_days(quality.code_counts(flagged))
+    failing = quality.failing_days(quality.day_counts(flagged, codes))
     return typed_rates(quality.passing_rows(flagged, failing), at)
 
 
@@ -114,8 +115,8 @@ def load_rates(
     """
     work = session.fresh_dir(work, "load")
     flagged = quality.flag_kept(raw)
-    counts_path = f"{work}/code_counts"
-    quality.code_counts(flagged).write.parquet(counts_path)
+    counts_path = f"{work}/day_counts"
+    quality.day_counts(flagged).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     failing = quality.failing_days(counts)
     failing.write.parquet(f"{work}/failing")
@@ -175,9 +176,12 @@ def affected_rows(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
     rows separate it from the last marker at or before it.
     """
     series = rows.select("feed_id", "char_code").distinct()
-    markers = series.join(changed, "feed_id").select(
-        "feed_id", "char_code", "rate_date", F.lit(1).alias("marker")
-    )
+    return rows_after(rows, series.join(changed, "feed_id"), reach)
+
+
+def rows_after(rows: DataFrame, marks: DataFrame, reach: int) -> DataFrame:
+    """Keys of the ``reach`` rows from each mark on, its own day included; marks: (feed_id, char_code, rate_date)."""
+    markers = marks.select("feed_id", "char_code", "rate_date", F.lit(1).alias("marker"))
     points = rows.select("feed_id", "char_code", "rate_date", F.lit(0).alias("marker")).unionByName(markers)
     w = Window.partitionBy("feed_id", "char_code").orderBy(F.col("rate_date"), F.col("marker").desc())
     points = points.withColumn("pos", F.row_number().over(w))

@@ -110,6 +110,7 @@ TABLES = {
     "feeds": FEEDS,
     "rate_docs": RATE_DOCS,
     "raw_quotes": RAW_QUOTES,
+    "corrections": RAW_QUOTES,
     "rates": RATES,
     "weekly_store": WEEKLY,
 }
