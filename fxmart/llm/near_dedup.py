@@ -129,22 +129,38 @@ def sketches(docs: DataFrame, weights) -> DataFrame:
     return texts.mapInArrow(sketch, f"doc_id {kind}, h1 long, h2 long, buckets array<long>")
 
 
+def shingles_of(batch: pa.RecordBatch, column: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, shingle, weight) for each distinct shingle of each text in a column, as ``weighted_shingles`` gives them."""
+    found, before = [], 0
+    for part, data, offsets in runs.pieces([batch], column):
+        words, bounds = _words(data, offsets)
+        idf = np.concatenate([[0], np.cumsum(weights[words >> np.uint64(64 - (len(weights) - 1).bit_length())], dtype=np.float64)])
+        size = np.minimum(SHINGLE, np.diff(bounds))
+        counts = np.where(size > 0, np.diff(bounds) - size + 1, 0)
+        row = np.repeat(np.arange(len(counts)), counts)
+        at = np.arange(len(row)) - (np.cumsum(counts) - counts)[row] + bounds[row]
+        shingles = runs.run_hash(runs.running(words), at, at + size[row])
+        order = np.lexsort((shingles, row))
+        row, at, shingles = row[order], at[order], shingles[order]
+        first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (shingles[1:] != shingles[:-1]))[: len(row)])
+        times = np.diff(np.append(first, len(row)))
+        row, at = row[first], at[first]
+        found.append((row + before, shingles[first], times * (idf[at + size[row]] - idf[at]) / size[row]))
+        before += len(part)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity is high enough."""
+    """The pairs (a, b) whose weighted Jaccard similarity is high enough. Many pairs are compared at a time."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = []
-            for texts_of in zip(batch.column("text_a"), batch.column("text_b")):
-                sides = []
-                for text in texts_of:
-                    data = np.frombuffer(text.as_py().encode(), np.uint8)
-                    sides.append(weighted_shingles(_words(data, np.array([0, len(data)]))[0], weights.value))
-                (a, wa), (b, wb) = sides
-                _, at, bt = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                common = np.minimum(wa[at], wb[bt]).sum(dtype=float)
-                same.append(common >= similarity * (wa.sum(dtype=float) + wb.sum(dtype=float) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+        for batch, _, _ in runs.pieces(batches, "text_a"):
+            (row_a, a, wa), (row_b, b, wb) = (shingles_of(batch, side, weights.value) for side in ("text_a", "text_b"))
+            keys = (runs.mixed(shingles + row.astype(np.uint64) * np.uint64(runs.BASE)) for row, shingles in ((row_a, a), (row_b, b)))
+            _, at, bt = np.intersect1d(*keys, assume_unique=True, return_indices=True)
+            total = np.bincount(row_a, wa, len(batch)) + np.bincount(row_b, wb, len(batch))
+            common = np.bincount(row_a[at], np.minimum(wa[at], wb[bt]), len(batch))
+            yield batch.select(["a", "b"]).filter(pa.array(common >= similarity * (total - common)))
 
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
