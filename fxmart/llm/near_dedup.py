@@ -8,11 +8,12 @@ documents with the probability of their weighted Jaccard similarity. Pairs of
 samples are the keys of buckets, and only documents that share a bucket are
 compared, exactly.
 
-Buckets are not expanded into pairs. In each round, some members of a bucket are
-its pivots, and the others that are not yet in a pivot's group are compared with
-it. The pivots then leave. A bucket is done when its remaining members are all in
-one group. So no link between two groups is missed, while a bucket of copies
-costs about one comparison for each member.
+Buckets are not expanded into pairs. First, each bucket's most central member is
+compared with all others, which joins groups of copies at the cost of one
+comparison for each member. In buckets that still hold several groups, members
+are then matched by their rarest shingles: similar texts must share one of them,
+with little weight before it in both. That leaves few pairs to compare, and no
+link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ BANDS, ROWS = 14, 2
 # Words are counted in this many slots, so the table of frequencies has one size (one megabyte) for any corpus.
 SLOT_BITS = 18
 
+# Shingles are ordered by their count in one of this many slots. Where slots are shared, the order is less sharp, but results are the same.
+ORDER_BITS = 20
+
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, bounds = runs.words(data, offsets, WORD_BYTES)
@@ -168,6 +172,84 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights, similarity: float
     return pairs.join(a, "a").join(b, "b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def shingle_counts(texts: DataFrame, weights, bits: int = ORDER_BITS) -> np.ndarray:
+    """In how many texts the shingles of each slot occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, np.int64)
+        for part, _, _ in runs.pieces(batches):
+            counts += np.bincount((shingles_of(part, "text", weights.value)[1] >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        slots = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(slots), pa.array(counts[slots])], ["slot", "texts"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
+    counts = np.zeros(1 << bits, np.int64)
+    counts[found["slot"].to_numpy()] = found["texts"].to_numpy()
+    return counts
+
+
+def centrality(texts: DataFrame, weights, counts) -> DataFrame:
+    """(doc_id, rank): how common a text's shingles are on average. The least edited of many copies ranks highest."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, _ in runs.pieces(batches):
+            row, shingles, weight = shingles_of(part, "text", weights.value)
+            common = np.log(counts.value[shingles >> np.uint64(64 - ORDER_BITS)])
+            ranks = np.bincount(row, weight * common, len(part)) / np.bincount(row, weight, len(part))
+            yield pa.record_batch([part.column("doc_id"), pa.array(ranks)], ["doc_id", "rank"])
+
+    return texts.mapInArrow(rank, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, rank double")
+
+
+def candidates(texts: DataFrame, weights, counts, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of texts from different groups that can be similar enough.
+
+    texts: doc_id, text and group. Shingles have one order, rare ones first. What
+    two texts have in common begins at their first common shingle, so its weight is at most
+    what either text has from there on. Only shingles that can be the first are joined.
+    """
+    # Sums of weights can differ in their last digits.
+    least = similarity - 1e-4
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, _ in runs.pieces(batches):
+            row, shingles, weight = shingles_of(part, "text", weights.value)
+            order = np.lexsort((shingles, counts.value[shingles >> np.uint64(64 - ORDER_BITS)], row))
+            row, shingles, weight = row[order], shingles[order], weight[order]
+            total = np.bincount(row, weight, len(part))
+            before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[row]
+            first = np.flatnonzero(before <= (1 - least) * total[row])
+            row = row[first]
+            yield pa.record_batch(
+                [
+                    part.column("doc_id").take(pa.array(row)), part.column("group").take(pa.array(row)),
+                    pa.array(shingles[first].view(np.int64)), pa.array(total[row]), pa.array(total[row] - before[first]),
+                ],
+                ["doc_id", "group", "shingle", "total", "rest"],
+            )
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    posts = texts.select("doc_id", "group", "text").mapInArrow(
+        rarest, f"doc_id {kind}, group {kind}, shingle long, total double, rest double"
+    )
+    posts = tables.written(posts, "rare_shingles")
+    mixed = posts.groupBy("shingle").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where(F.col("g1") < F.col("g2"))
+    posts = tables.written(posts.join(mixed.select("shingle"), "shingle"), "shared_shingles")
+    a, b = posts.alias("a"), posts.alias("b")
+    possible = F.least("a.rest", "b.rest") >= least / (1 + least) * (F.col("a.total") + F.col("b.total"))
+    either = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group"))
+    return a.join(b, either & possible).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (doc_id, group) after those that the links (a, b) connect have become one."""
+    group_of = groups.select(F.col("doc_id").alias("a"), F.col("group").alias("ga"))
+    links = tables.written(links, "similar").join(group_of, "a").join(group_of.toDF("b", "gb"), "b")
+    roots = components(links.select(F.col("ga").alias("a"), F.col("gb").alias("b"))).withColumnRenamed("node", "group")
+    groups = groups.join(roots, "group", "left").select("doc_id", F.coalesce("root", "group").alias("group"))
+    return tables.written(groups, "groups")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id): for each id, the smallest id among its near duplicates, their near duplicates, and so on.
 
@@ -184,32 +266,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = tables.written(members.join(shared.select("bucket"), "bucket"), "buckets")
-    groups = tables.written(members.select("doc_id", F.col("doc_id").alias("group")).distinct(), "groups")
-    texts = tables.written(docs.select("doc_id", "text").join(groups.select("doc_id"), "doc_id").dropDuplicates(["doc_id"]), "texts")
-    pivots_each = 1
-    while True:
-        grouped = members.join(groups, "doc_id")
-        open_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2"))
-        members = tables.written(
-            grouped.join(open_buckets.where(F.col("g1") < F.col("g2")).select("bucket"), "bucket"), "open_buckets"
-        )
-        if members.isEmpty():
-            break
-        # The pivots: one from each of a few parts of the bucket, by hash.
-        part = F.pmod(F.xxhash64("doc_id", F.lit(pivots_each)), F.lit(pivots_each))
-        pivots = members.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("doc_id", "group")).alias("pivot"))
-        pivots = tables.written(pivots.select("bucket", "pivot.*"), "pivots")
-        others = pivots.select("bucket", F.col("doc_id").alias("pivot"), F.col("group").alias("pivot_group"))
-        pairs = members.join(others, "bucket").where(F.col("group") != F.col("pivot_group"))
-        pairs = pairs.select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
-        links = tables.written(similar_pairs(pairs, texts, weights, similarity), "similar")
-        group_of = groups.select(F.col("doc_id").alias("a"), F.col("group").alias("ga"))
-        links = links.join(group_of, "a").join(group_of.toDF("b", "gb"), "b").select(F.col("ga").alias("a"), F.col("gb").alias("b"))
-        roots = components(links)
-        groups = groups.join(roots.withColumnRenamed("node", "group"), "group", "left")
-        groups = tables.written(groups.select("doc_id", F.coalesce("root", "group").alias("group")), "groups")
-        members = members.drop("group").join(pivots.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        pivots_each *= 4
+    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    texts = tables.written(texts, "texts")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, weights))
+    ranks = tables.written(centrality(texts, weights, counts), "ranks")
+    groups = ranks.select("doc_id", F.col("doc_id").alias("group"))
+    pivots = members.join(ranks, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("rank", "doc_id")).alias("pivot"))
+    pivots = tables.written(pivots, "pivots")
+    pairs = members.join(pivots, "bucket").where(F.col("doc_id") != F.col("pivot"))
+    pairs = pairs.select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
+    groups = merged(groups, similar_pairs(pairs, texts, weights, similarity))
+    left = members.join(pivots, "bucket").where(F.col("doc_id") != F.col("pivot")).join(groups, "doc_id")
+    mixed = left.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where(F.col("g1") < F.col("g2"))
+    left = tables.written(left.join(mixed.select("bucket"), "bucket").select("doc_id", "group").distinct(), "left")
+    pairs = tables.written(candidates(texts.join(left, "doc_id"), weights, counts, similarity), "candidates")
+    groups = merged(groups, similar_pairs(pairs, texts, weights, similarity))
     copies = sketched.select("doc_id", "h1", "h2").join(originals.select("h1", "h2", F.col("doc_id").alias("original")), ["h1", "h2"])
     classes = copies.join(groups.withColumnRenamed("doc_id", "original"), "original", "left")
     classes = classes.select("doc_id", F.coalesce("group", "original").alias("class_id"))

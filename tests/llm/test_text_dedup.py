@@ -1,5 +1,8 @@
 """Lines, passages and byte strings that repeat are removed as a search through all of them would do it."""
 
+import random
+
+import numpy as np
 import pytest
 from odd_rows import documents, sentence
 from pyspark.sql import functions as F
@@ -16,6 +19,11 @@ TEXTS = [
 ]
 
 
+def one_text(text):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, np.array([0, len(data)])
+
+
 def by_id(df):
     return {r.doc_id: r for r in df.collect() if r.doc_id is not None}
 
@@ -67,8 +75,6 @@ def test_repeated_bytes(spark, monkeypatch, most_alike):
 
 
 def test_suffix_order_is_lexicographic():
-    import random
-
     random.seed(5)
     for letters in (1, 2, 3, 20):
         for _ in range(200):
@@ -85,6 +91,30 @@ def test_near_copies_share_a_class(spark):
     assert all(got[i] == i for i in (900, 901, 902, 903, 904))
 
 
+def test_near_copies_edited_to_all_degrees(spark):
+    """Copies of one text with few to many words changed: their classes are those that comparing all pairs gives."""
+    rng = random.Random(3)
+    texts = []
+    for copy in range(90):
+        words = sentence(0, 150).split()
+        for _ in range(copy % 9):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], [f"new{rng.randrange(5)}"], [words[at], "more"]])
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    weights = near_dedup.word_weights(docs)
+    sets = [dict(zip(*near_dedup.weighted_shingles(near_dedup._words(*one_text(t))[0], weights))) for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = sum(min(w, sets[b].get(s, 0)) for s, w in sets[a].items())
+            if common >= 0.8 * (sum(sets[a].values()) + sum(sets[b].values()) - common):
+                old, new = max(want[a], want[b]), min(want[a], want[b])
+                want = [new if w == old else w for w in want]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want and len(set(want)) > 5
+
+
 @pytest.mark.parametrize(
     "run",
     [line_dedup.drop_shared_lines, passage_dedup.drop_repeated_passages, suffix_dedup.drop_repeated_bytes, near_dedup.near_duplicates],
