@@ -24,16 +24,23 @@ KINDS = (("assign", ASSIGNMENT, 2, 8), ("access", ACCESS_KEY, 0, 16), ("hex", HE
 
 WINDOW = 20
 
-# Character classes for the entropy scan: name, pattern of a candidate, alphabet, bits that a window must reach.
-# Twenty random hexadecimal digits have about 3.3 bits, twenty random base-64 characters about 4.0; words have less.
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def _unbroken(letters: str) -> str:
+    """Pattern of a long enough string of these characters that no other letter or digit touches."""
+    return rf"(?<![A-Za-z0-9])[{letters}]{{{WINDOW},}}+(?![A-Za-z0-9])"
+
+
+# Character classes for the entropy scan, narrow ones first: name, pattern of a candidate, alphabet, bits that a
+# window must reach. The fewer characters a class has, the fewer bits its random strings reach. Each limit is one that
+# at most 1 % of 200,000 random strings of 20 characters missed: 1.0 % of hexadecimal ones, 0.3 % of letters of one
+# case with digits (0.6 % in base 32), 0.8 % of letters of both cases with digits.
 CLASSES = (
-    ("random_hex", rf"\b[0-9A-Fa-f]{{{WINDOW},}}\b", "0123456789abcdefABCDEF", 3.0),
-    (
-        "random_base64",
-        rf"[A-Za-z0-9+/_-]{{{WINDOW},}}",
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
-        3.8,
-    ),
+    ("random_hex", _unbroken("0-9A-Fa-f"), DIGITS + "abcdefABCDEF", 2.9),
+    ("random_lower", _unbroken("0-9a-z"), DIGITS + LOWER, 3.3),
+    ("random_upper", _unbroken("0-9A-Z"), DIGITS + UPPER, 3.3),
+    ("random_base64", rf"[A-Za-z0-9+/_-]{{{WINDOW},}}", UPPER + LOWER + DIGITS + "+/_-", 3.64),
 )
 
 # Strings that look random but are not secret: numbers, identifiers in the 8-4-4-4-12 form,
@@ -125,8 +132,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     docs: text and any other columns, which stay (one called secrets is
     replaced). Positions are code points, ends exclusive. ``rank`` is the
     place of the kind in the listing order. A null or empty text has an empty
-    array, and repeated rows each get their own. A random part that a pattern
-    has already found is not listed again.
+    array, and repeated rows each get their own. A random part is listed only
+    if a whole window of it lies outside what patterns and narrower classes found.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -140,28 +147,29 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
         )
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
     ]
-    found = docs.drop("secrets").withColumn("_shaped", F.concat(*shaped))
-    random = []
+    random = {}
     for rank, (kind, pattern, alphabet, bits) in enumerate(CLASSES, len(KINDS)):
         unexplained = F.filter(matches(text, pattern), lambda m: ~F.coalesce(m["value"].rlike("|".join(allowed)), F.lit(False)))
         parts = F.transform(
             unexplained, lambda m: F.struct(m["start"].alias("start"), random_part(m["value"], alphabet, bits).alias("part"))
         )
-        random.append(
-            F.transform(
-                F.filter(parts, lambda p: p["part"].isNotNull()),
-                lambda p: span(rank, kind, p["start"] + p["part"]["first"], p["start"] + p["part"]["last"]),
-            )
+        random[f"_{kind}"] = F.transform(
+            F.filter(parts, lambda p: p["part"].isNotNull()),
+            lambda p: span(rank, kind, p["start"] + p["part"]["first"], p["start"] + p["part"]["last"]),
         )
-    found = found.withColumn("_hex", random[0]).withColumn("_base64", random[1])
 
-    def apart(spans, others):
-        return F.filter(spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+    def outside(s, others):
+        """How many characters of a span lie in none of the others."""
+        return F.aggregate(
+            others, s["end"] - s["start"],
+            lambda left, o: left - F.greatest(F.lit(0), F.least(s["end"], o["end"]) - F.greatest(s["start"], o["start"])),
+        )
 
-    found = found.withColumn("_shaped_hex", F.concat("_shaped", apart(F.col("_hex"), F.col("_shaped"))))
-    return found.withColumn(
-        "secrets", F.array_sort(F.concat("_shaped_hex", apart(F.col("_base64"), F.col("_shaped_hex"))))
-    ).drop("_shaped", "_hex", "_base64", "_shaped_hex")
+    found = docs.drop("secrets").withColumns({"secrets": F.concat(*shaped), **random})
+    for column in random:
+        new = F.filter(column, lambda s: outside(s, F.col("secrets")) >= WINDOW)
+        found = found.withColumn("secrets", F.concat("secrets", new))
+    return found.withColumn("secrets", F.array_sort("secrets")).drop(*random)
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Decontamination, quality, URL and secret filters."""
 
 import random
+import string
 
+import pytest
 from odd_rows import documents, sentence
 from pyspark.sql import functions as F
 
@@ -69,6 +71,8 @@ def test_secrets(spark):
         "é AKIAABCDEFGHIJKL AKIASHORT": [("access", 2, 18)],
         "0123456789abcdef" * 2: [("hex", 0, 32)],
         "key Zx9Kq2Lm7Pv4Rt8Wy3Bn6 end": [("random_base64", 4, 25)],
+        "key_q7x2m9k4w1z8r5t3v6b0 end": [("random_lower", 4, 24)],
+        "q7x2m9k4w1z8r5t3v6b0-Zx9Kq2Lm7Pv4Rt8Wy3Bn6": [("random_lower", 0, 20), ("random_base64", 0, 42)],
         "the/quick/brown/foxes/jumping 12345678901234567890123": [],
         "550e8400-e29b-41d4-a716-446655440000": [],
     }
@@ -76,3 +80,19 @@ def test_secrets(spark):
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
     assert got[900] == got[901] == []
+
+
+@pytest.mark.parametrize(
+    "letters",
+    [
+        string.digits + "abcdef", string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+        "234567" + string.ascii_uppercase, string.digits + string.ascii_letters + "+/",
+    ],
+)
+def test_few_random_strings_are_missed(spark, letters):
+    # credentials made up for the test, of the shortest length; letters alone count as a word, so each has a digit
+    rng = random.Random(6)
+    drawn = ("".join(rng.choices(letters, k=secrets.WINDOW)) for _ in range(3_000))
+    texts = [(f"key {s} end",) for s in drawn if set(s) & set(string.digits)][:2_000]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "text string"))
+    assert found.where(F.size("secrets") == 0).count() <= 0.015 * len(texts)
