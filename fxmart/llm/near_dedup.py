@@ -94,14 +94,16 @@ def samples(shingles: np.ndarray, weights: np.ndarray, count: int = BANDS * ROWS
     shingle with the least c / (rounded weight * exp(r)) is drawn, together with its t.
     """
     bits = runs.mixed(shingles[None, :] ^ _seeds(count))
+    more = runs.mixed(bits, 1)
 
-    def uniform(seed: int) -> np.ndarray:
-        drawn = (bits * np.uint64((runs.BASE * (2 * seed + 1)) & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(41)
-        return (drawn.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-23)
+    def uniform(drawn: np.ndarray, part: int) -> np.ndarray:
+        """Each number's bits serve three independent draws of 21 bits."""
+        drawn = (drawn >> np.uint64(21 * part)) & np.uint64((1 << 21) - 1)
+        return (drawn.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-21)
 
-    r = -np.log(uniform(0) * uniform(1))
-    c = -np.log(uniform(2) * uniform(3))
-    b = uniform(4)
+    r = -np.log(uniform(bits, 0) * uniform(bits, 1))
+    c = -np.log(uniform(more, 0) * uniform(more, 1))
+    b = uniform(bits, 2)
     t = np.floor(np.log(weights) / r + b)
     drawn = np.argmin(np.log(c) - r * (t - b + 1), axis=1)
     return runs.mixed(shingles[drawn] + t[np.arange(count), drawn].astype(np.int64).astype(np.uint64) * np.uint64(runs.BASE))

@@ -7,7 +7,7 @@ import pytest
 from odd_rows import documents, sentence
 from pyspark.sql import functions as F
 
-from fxmart.llm import line_dedup, near_dedup, passage_dedup, suffix_dedup
+from fxmart.llm import line_dedup, near_dedup, passage_dedup, runs, suffix_dedup
 
 TEXTS = [
     f"{sentence(0, 80)}\nShared line of text\nshort\nown line one",
@@ -115,6 +115,14 @@ def test_near_copies_edited_to_all_degrees(spark):
     assert [got[i] for i in range(len(texts))] == want and len(set(want)) > 5
 
 
+def test_samples_agree_as_often_as_unequal_weights_are_similar():
+    shingles = runs.mixed(np.arange(120, dtype=np.uint64))
+    weights = np.where(np.arange(120) < 80, 1.95, 1).astype(np.float32)
+    a, b = np.arange(100), np.append(np.arange(80), np.arange(100, 120))
+    agree = near_dedup.samples(shingles[a], weights[a], 10_000) == near_dedup.samples(shingles[b], weights[b], 10_000)
+    assert abs(agree.mean() - weights[:80].sum() / weights.sum()) < 0.02
+
+
 @pytest.mark.parametrize(
     "run",
     [line_dedup.drop_shared_lines, passage_dedup.drop_repeated_passages, suffix_dedup.drop_repeated_bytes, near_dedup.near_duplicates],
