@@ -35,8 +35,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 # At a similarity of 0.8, two documents miss all 14 buckets of two samples once in 1.6 million cases.
 BANDS, ROWS = 14, 2
 
-# Words are counted in this many slots, so the table of frequencies has one size (one megabyte) for any corpus.
-SLOT_BITS = 18
+# Words are counted in three tables of 2**20 slots, so the frequencies have one size (twelve megabytes) for any corpus.
+# A word's frequency is the least of its three counts: words that share a slot in one table rarely do in the others.
+TABLES, SLOT_BITS = 3, 20
 
 # Shingles are ordered by their count in one of this many slots. Where slots are shared, the order is less sharp, but results are the same.
 ORDER_BITS = 20
@@ -47,26 +48,39 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs.word_hashes(LOWER[data], starts, ends), bounds
 
 
+def _slots(words: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Each word's slot in each table. The tables use different bits of its hash."""
+    return [((words >> np.uint64(table * bits)) & np.uint64((1 << bits) - 1)).astype(np.int64) for table in range(TABLES)]
+
+
 def word_weights(docs: DataFrame, bits: int = SLOT_BITS) -> np.ndarray:
-    """Inverse document frequency for each slot of words, from 1 (in every document) to 2 (in one)."""
+    """Inverse document frequency for each slot of each table, from 1 (in every document) to 2 (in one)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, texts = np.zeros(1 << bits, np.int64), 0
+        counts, texts = np.zeros(TABLES << bits, np.int64), 0
         for _, data, offsets in runs.pieces(batches):
             words, bounds = _words(data, offsets)
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            seen = np.unique((text << bits) | (words >> np.uint64(64 - bits)).astype(np.int64))
-            counts += np.bincount(seen & ((1 << bits) - 1), minlength=1 << bits)
+            for table, slots in enumerate(_slots(words, bits)):
+                seen = np.unique((text << bits) | slots)
+                np.add.at(counts, (seen & ((1 << bits) - 1)) + (table << bits), 1)
             texts += len(bounds) - 1
         slots = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], texts))], ["slot", "docs"])
 
-    found = docs.select("text").mapInArrow(count, "slot long, docs long").groupBy("slot").agg(F.sum("docs").alias("docs"))
-    counts = {slot: n for slot, n in found.toLocalIterator()}
-    total = counts.pop(-1, 0)
-    docs_with = np.zeros(1 << bits)
-    docs_with[list(counts)] = list(counts.values())
-    return (1 + np.log((1 + total) / (1 + docs_with)) / np.log(2 + total)).astype(np.float32)
+    found = docs.select("text").mapInArrow(count, "slot long, docs long").groupBy("slot").agg(F.sum("docs").alias("docs")).toArrow()
+    # The number of texts has slot -1, the last place.
+    docs_with = np.zeros((TABLES << bits) + 1)
+    docs_with[found["slot"].to_numpy()] = found["docs"].to_numpy()
+    total = docs_with[-1]
+    return (1 + np.log((1 + total) / (1 + docs_with[:-1])) / np.log(2 + total)).astype(np.float32).reshape(TABLES, -1)
+
+
+def _running_idf(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Running sums of the words' inverse document frequencies. The least count has the highest."""
+    slots = _slots(words, (weights.shape[1] - 1).bit_length())
+    idf = np.maximum.reduce([table[slot] for table, slot in zip(weights, slots)])
+    return np.concatenate([[0], np.cumsum(idf, dtype=np.float64)])
 
 
 def weighted_shingles(words: np.ndarray, weights: np.ndarray, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +89,7 @@ def weighted_shingles(words: np.ndarray, weights: np.ndarray, shingle: int = SHI
     if not size:
         return np.zeros(0, np.uint64), np.zeros(0, np.float32)
     at = np.arange(len(words) - size + 1)
-    slots = words >> np.uint64(64 - (len(weights) - 1).bit_length())
-    idf = np.concatenate([[0], np.cumsum(weights[slots], dtype=np.float64)])
+    idf = _running_idf(words, weights)
     found, first, counts = np.unique(runs.run_hash(runs.running(words), at, at + size), return_index=True, return_counts=True)
     return found, (counts * (idf[first + size] - idf[first]) / size).astype(np.float32)
 
@@ -140,7 +153,7 @@ def shingles_of(batch: pa.RecordBatch, column: str, weights: np.ndarray) -> tupl
     found, before = [], 0
     for part, data, offsets in runs.pieces([batch], column):
         words, bounds = _words(data, offsets)
-        idf = np.concatenate([[0], np.cumsum(weights[words >> np.uint64(64 - (len(weights) - 1).bit_length())], dtype=np.float64)])
+        idf = _running_idf(words, weights)
         size = np.minimum(SHINGLE, np.diff(bounds))
         counts = np.where(size > 0, np.diff(bounds) - size + 1, 0)
         row = np.repeat(np.arange(len(counts)), counts)

@@ -115,6 +115,15 @@ def test_near_copies_edited_to_all_degrees(spark):
     assert [got[i] for i in range(len(texts))] == want and len(set(want)) > 5
 
 
+def test_rare_words_keep_their_frequency_among_many(spark):
+    texts = [" ".join(["common", *(f"w{i}" for i in range(start, start + 2_000))]) for start in range(0, 400_000, 2_000)]
+    weights = near_dedup.word_weights(spark.createDataFrame([(t,) for t in texts], "text string"))
+    words = near_dedup._words(*one_text(" ".join(texts[:10])))[0]
+    found = near_dedup.weighted_shingles(np.unique(words), weights, 1)[1]
+    once = 1 + np.log(201 / 2) / np.log(202)
+    assert np.isclose(found, once, atol=1e-4).mean() > 0.95 and np.isclose(found.min(), 1, atol=1e-4)
+
+
 def test_samples_agree_as_often_as_unequal_weights_are_similar():
     shingles = runs.mixed(np.arange(120, dtype=np.uint64))
     weights = np.where(np.arange(120) < 80, 1.95, 1).astype(np.float32)
