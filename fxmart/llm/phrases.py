@@ -8,9 +8,10 @@ the same chunks everywhere. Distinct chunks form a dictionary with the number of
 times each was met, and phrases are counted inside the dictionary by that weight.
 A phrase inside an overlap belongs to the earlier chunk.
 
-A phrase occurs at most as often as its parts. Phrases of three words and more are
-therefore counted only where both shorter phrases inside may be frequent, by a
-filter of fixed size that passes some rare ones and never stops a frequent one.
+A phrase occurs at most as often as its parts. Words are counted first, then ever
+longer phrases, and only where both phrases inside that are one word shorter may
+be frequent. A filter of fixed size tells: it passes some rare ones and never stops
+a frequent one.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _counts(chunks: pa.Table, sizes: range, overlap: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _counts(chunks: pa.Table, sizes: list[int], overlap: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """(lang, words, phrase, times) for the phrases of each size in some chunks; size 0 stands for all words."""
     data, offsets = _bytes(chunks["chunk"].combine_chunks())
     word_ends = np.flatnonzero((data == SPACE) | (data == LINE))
@@ -189,7 +190,7 @@ def _counts(chunks: pa.Table, sizes: range, overlap: int, frequent: np.ndarray |
         })
 
 
-def _counted(dictionary: DataFrame, sizes: range, overlap: int, least: int, frequent=None) -> DataFrame:
+def _counted(dictionary: DataFrame, sizes: list[int], overlap: int, least: int, frequent=None) -> DataFrame:
     """(lang, words, phrase, f): phrases of the given sizes that occur at least so often. frequent: a broadcast filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,9 +229,9 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     """
     overlap = longest - 1
     dictionary = tables.written(chunk_dictionary(docs, overlap), "chunks")
-    found = tables.written(_counted(dictionary, range(min(longest, 2) + 1), overlap, least), "phrases")
-    for size in range(3, longest + 1):
-        longer = _counted(dictionary, range(size, size + 1), overlap, least, _filter(found, size - 1))
+    found = tables.written(_counted(dictionary, [0, 1], overlap, least), "phrases")
+    for size in range(2, longest + 1):
+        longer = _counted(dictionary, [size], overlap, least, _filter(found, size - 1))
         found = found.unionByName(tables.written(longer, "phrases"))
     return found
 

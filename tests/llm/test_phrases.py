@@ -74,7 +74,7 @@ def test_long_texts_in_parts(spark, monkeypatch):
     assert any(part[3] for part in phrases._parts([batch], 2))
     table = pa.Table.from_batches(chunks).append_column("times", pa.array([1] * sum(map(len, chunks)), pa.int64()))
     counts = Counter()
-    for rows in phrases._counts(table.combine_chunks(), range(4), 2, None):
+    for rows in phrases._counts(table.combine_chunks(), [0, 1, 2, 3], 2, None):
         for row in rows.to_pylist():
             counts[row["phrase"]] += row["times"]
     brute = Counter()
