@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fxmart.plans import analysis, anomaly_model, corrections, documents, load, marts, reports
+from fxmart.plans import analysis, anomaly_model, corrections, daily, documents, load, marts, reports
 from fxmart.sources import tables
 from fxmart.streaming import catch_up
 from fxmart.streaming import marts as streaming_marts
@@ -31,6 +31,8 @@ JOBS = {
     "land_documents": load.land_documents_job,
     "raw_after_landing": load.raw_after_landing_job,
     "daily_chain": load.daily_chain_job,
+    "daily_runs": daily.daily_runs_job,
+    "load_report": daily.load_report_job,
     "weekly_rates": marts.weekly_rates_job,
     "weekly_rates_for": marts.weekly_rates_for_job,
     "monthly_rates": marts.monthly_rates_job,

@@ -26,6 +26,7 @@ MALFORMED_VALUE = "malformed_value"
 OVERFLOW = "overflow"
 BAD_NOMINAL = "bad_nominal"
 DUPLICATE_CODE = "duplicate_code"
+UNKNOWN_CODE = "unknown_code"
 
 
 def _col(c) -> Column:

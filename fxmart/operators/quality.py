@@ -15,6 +15,7 @@ from fxmart.functions.quotes import (
     KEPT_CODES,
     MALFORMED_VALUE,
     OVERFLOW,
+    UNKNOWN_CODE,
     is_kept,
     nominal_problem,
     value_problem,
@@ -74,9 +75,21 @@ def _repeated(counts: str = "codes"):
     return F.filter(counts, lambda c: c["rows"] > 1)
 
 
-def failing_days(counts: DataFrame, by=FEED_DAY) -> DataFrame:
-    """Feed-days with a problem row or a repeated code: they load nothing."""
-    return counts.where((F.col("problem_rows") > 0) | (F.size(_repeated()) > 0)).select(*by)
+def _unknown(unlisted, counts: str = "codes"):
+    """The kept codes of a feed-day that the currency dimension lacks, with their rows."""
+    return F.filter(counts, lambda c: (c["rows"] > 0) & c["code"].isin(list(unlisted)))
+
+
+def unlisted_codes(currencies: DataFrame, codes=KEPT_CODES) -> list[str]:
+    """The kept codes that the currency dimension lacks."""
+    listed = currencies.where(F.col("char_code").isin(list(codes))).select("char_code").distinct().collect()
+    return sorted(set(codes) - {r.char_code for r in listed})
+
+
+def failing_days(counts: DataFrame, by=FEED_DAY, unlisted=()) -> DataFrame:
+    """Feed-days with a problem row, a repeated code or one of the ``unlisted`` codes: they load nothing."""
+    wrong = (F.col("problem_rows") > 0) | (F.size(_repeated()) > 0) | (F.size(_unknown(unlisted)) > 0)
+    return counts.where(wrong).select(*by)
 
 
 def passing_rows(flagged: DataFrame, failing: DataFrame) -> DataFrame:
@@ -90,11 +103,11 @@ def passing_rows(flagged: DataFrame, failing: DataFrame) -> DataFrame:
     return flagged.join(failing, FEED_DAY, "left_anti")
 
 
-def kept_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
+def kept_quotes(raw: DataFrame, codes=KEPT_CODES, unlisted=()) -> DataFrame:
     """Kept-currency landing rows with their first problem, if any, and the code's count in its feed-day.
 
     ``problem`` is the first of 'malformed_value', 'overflow', 'bad_nominal',
-    'duplicate_code' that applies. Repeated codes come from the pre-aggregated
+    'duplicate_code', 'unknown_code' (one of ``unlisted``) that applies. Repeated codes come from the pre-aggregated
     counts and are joined back; they are rare, so that side is small.
     """
     flagged = flag_kept(raw, codes)
@@ -108,16 +121,22 @@ def kept_quotes(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
             F.col("value_problem"),
             F.col("nominal_problem"),
             F.when(F.col("code_rows") > 1, F.lit(DUPLICATE_CODE)),
+            F.when(F.col("CharCode").isin(list(unlisted)), F.lit(UNKNOWN_CODE)),
         ),
     )
 
 
-def rejected_from_counts(counts: DataFrame) -> DataFrame:
+def code_rows(codes="codes"):
+    """The rows of all codes in a feed-day's counts."""
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda total, c: total + c["rows"])
+
+
+def rejected_from_counts(counts: DataFrame, unlisted=()) -> DataFrame:
     """Per feed-day and reason, the kept rows showing it (only non-zero counts)."""
-    repeated_rows = F.aggregate(_repeated(), F.lit(0).cast("long"), lambda total, c: total + c["rows"])
     reasons = {
         MALFORMED_VALUE: F.col("malformed"), OVERFLOW: F.col("overflow"),
-        BAD_NOMINAL: F.col("bad_nominal"), DUPLICATE_CODE: repeated_rows,
+        BAD_NOMINAL: F.col("bad_nominal"), DUPLICATE_CODE: code_rows(_repeated()),
+        UNKNOWN_CODE: code_rows(_unknown(unlisted)),
     }
     listed = F.array(*[F.struct(F.lit(reason).alias("reason"), rows.alias("rows")) for reason, rows in reasons.items()])
     return counts.select(*FEED_DAY, F.inline(listed)).where(F.col("rows") > 0)
@@ -128,9 +147,9 @@ def rejected_days(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     return rejected_from_counts(day_counts(flag_kept(raw, codes), codes))
 
 
-def quarantine(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
+def quarantine(raw: DataFrame, codes=KEPT_CODES, unlisted=()) -> DataFrame:
     """Every kept row that would break the load, once per occurrence, with its first reason."""
-    return kept_quotes(raw, codes).where(F.col("problem").isNotNull()).select(
+    return kept_quotes(raw, codes, unlisted).where(F.col("problem").isNotNull()).select(
         *FEED_DAY, "CharCode", "Nominal", "Value", F.col("problem").alias("reason")
     )
 

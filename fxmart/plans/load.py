@@ -75,24 +75,50 @@ def normalize_rates_job(spark: SparkSession, root: str, at=None) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What a load wrote: the replaced feed-days and the rejected ones with reasons."""
+    """What a load writes: the replaced feed-days and the rejected ones with reasons."""
 
     replaced: DataFrame
     rejected: DataFrame
 
 
-def validate_rates(rows: DataFrame, currencies: DataFrame | None = None) -> None:
-    """Refuse rows that would break the rates keys (repeated or NULL keys, unknown codes).
+@dataclass
+class CheckedRows(LoadResult):
+    """Rows that may be loaded, and the counts per feed-day that decided it."""
+
+    rows: DataFrame
+    counts: DataFrame
+    unlisted: list[str]
+
+
+def check_landed(spark: SparkSession, raw: DataFrame, work: str, at=None, currencies: DataFrame | None = None) -> CheckedRows:
+    """Check every landed feed-day of ``raw`` before anything is loaded.
 
-    One aggregate over the rows, with the dimension joined by broadcast.
+    A feed-day fails as a whole for a bad value or nominal, a repeated code or, with
+    ``currencies``, a code missing there. Scratch tables go to ``work``, a fresh folder.
     """
+    unlisted = [] if currencies is None else quality.unlisted_codes(currencies)
+    flagged = quality.flag_kept(raw)
+    quality.day_counts(flagged).write.parquet(f"{work}/day_counts")
+    counts = spark.read.parquet(f"{work}/day_counts")
+    quality.failing_days(counts, unlisted=unlisted).write.parquet(f"{work}/failing")
+    failing = spark.read.parquet(f"{work}/failing")
+    days = raw.select("feed_id", "date").distinct()
+    replaced = days.join(failing, ["feed_id", "date"], "left_anti").select("feed_id", F.col("date").alias("rate_date"))
+    replaced.write.parquet(f"{work}/replaced")
+    return CheckedRows(
+        replaced=spark.read.parquet(f"{work}/replaced"),
+        rejected=quality.rejected_from_counts(counts, unlisted),
+        rows=typed_rates(quality.passing_rows(flagged, failing), at),
+        counts=counts,
+        unlisted=unlisted,
+    )
+
+
+def validate_rates(rows: DataFrame) -> None:
+    """Refuse rows that would break the rates keys (repeated or NULL keys)."""
     key = ["feed_id", "rate_date", "char_code"]
     counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
     bad = (F.col("rows") > 1) | F.col("feed_id").isNull() | F.col("rate_date").isNull() | F.col("char_code").isNull()
-    if currencies is not None:
-        dim = quality.dimension_codes(currencies)
-        counted = counted.join(dim, F.col("char_code") == F.col("_dim_code"), "left")
-        bad = bad | (F.col("char_code").isNotNull() & F.col("_dim_code").isNull())
     violations = counted.where(bad)
     if not violations.isEmpty():
         sample = [r.asDict() for r in violations.limit(5).collect()]
@@ -114,27 +140,13 @@ def load_rates(
     same rows. Scratch tables go to a new folder under ``work``.
     """
     work = session.fresh_dir(work, "load")
-    flagged = quality.flag_kept(raw)
-    counts_path = f"{work}/day_counts"
-    quality.day_counts(flagged).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    failing = quality.failing_days(counts)
-    failing.write.parquet(f"{work}/failing")
-    failing = spark.read.parquet(f"{work}/failing")
-    days = raw.select("feed_id", "date").distinct()
-    replaced = days.join(failing, ["feed_id", "date"], "left_anti").select(
-        "feed_id", F.col("date").alias("rate_date")
-    )
-    rows = typed_rates(quality.passing_rows(flagged, failing), at)
-    validate_rates(rows, currencies)
-    replaced_path = f"{work}/replaced"
-    replaced.write.parquet(replaced_path)
-    replaced = spark.read.parquet(replaced_path)
+    checked = check_landed(spark, raw, work, at, currencies)
+    validate_rates(checked.rows)
     storage.replace_keys(
-        spark, target, schemas.RATES, "rate_date", RATES_ORDER, rows, replaced, f"{work}/stage"
+        spark, target, schemas.RATES, "rate_date", RATES_ORDER, checked.rows, checked.replaced, f"{work}/stage"
     )
-    quality.rejected_from_counts(counts).write.parquet(f"{work}/rejected")
-    return LoadResult(replaced=replaced, rejected=spark.read.parquet(f"{work}/rejected"))
+    checked.rejected.write.parquet(f"{work}/rejected")
+    return LoadResult(replaced=checked.replaced, rejected=spark.read.parquet(f"{work}/rejected"))
 
 
 def read_rates(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:

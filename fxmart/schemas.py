@@ -114,3 +114,28 @@ TABLES = {
     "rates": RATES,
     "weekly_store": WEEKLY,
 }
+
+# Reports that loads keep: fetches that could not be landed, rows that stopped their feed-day, and
+# what became of every feed-day.
+UNLANDABLE = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+FAULTY_QUOTES = T.StructType([
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("CharCode", T.StringType()),
+    T.StructField("Nominal", T.StringType()),
+    T.StructField("Value", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+OUTCOMES = T.StructType([
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("rows_loaded", T.LongType()),
+])
