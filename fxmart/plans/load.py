@@ -184,25 +184,27 @@ def affected_rows(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
     A changed feed-day alters its own row (or removes it) and, through the
     previous-row return and the trailing frames, the ``reach - 1`` rows after
     it in each series of that feed. A marker is placed on every changed day of
-    every series of the feed, and a row is affected when at most ``reach``
-    rows separate it from the last marker at or before it.
+    every series of the feed, and a row is affected when it is among the
+    first rows from the last marker on.
     """
     series = rows.select("feed_id", "char_code").distinct()
     return rows_after(rows, series.join(changed, "feed_id"), reach)
 
 
 def rows_after(rows: DataFrame, marks: DataFrame, reach: int) -> DataFrame:
-    """Keys of the ``reach`` rows from each mark on, its own day included; marks: (feed_id, char_code, rate_date)."""
+    """Keys of the rows on each marked day and the ``reach - 1`` rows after it; marks: (feed_id, char_code, rate_date).
+
+    A marked day may lack a row of its own; the rows after it are the same number then.
+    """
     markers = marks.select("feed_id", "char_code", "rate_date", F.lit(1).alias("marker"))
     points = rows.select("feed_id", "char_code", "rate_date", F.lit(0).alias("marker")).unionByName(markers)
     w = Window.partitionBy("feed_id", "char_code").orderBy(F.col("rate_date"), F.col("marker").desc())
-    points = points.withColumn("pos", F.row_number().over(w))
-    last_marker = F.max(F.when(F.col("marker") == 1, F.col("pos"))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    points = points.withColumn("last_marker", last_marker)
-    hit = (F.col("marker") == 0) & (F.col("pos") - F.col("last_marker") <= reach)
-    return points.where(hit).select("feed_id", "char_code", "rate_date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    has_row = F.coalesce(F.lead("rate_date").over(w) == F.col("rate_date"), F.lit(False)).cast("int")
+    points = points.withColumn("seen", F.sum(1 - F.col("marker")).over(so_far)).withColumn("has_row", has_row)
+    last = F.when(F.col("marker") == 1, F.col("seen") + F.col("has_row") + (reach - 1))
+    points = points.withColumn("last", F.last(last, ignorenulls=True).over(so_far))
+    return points.where((F.col("marker") == 0) & (F.col("seen") <= F.col("last"))).select("feed_id", "char_code", "rate_date")
 
 
 def _context_rows(spark: SparkSession, rates_path: str, since: DataFrame, first_change, n: int):

@@ -1,8 +1,13 @@
 """Corrected feed-days: restating rates as of a time, and the volatility rows that a correction reaches."""
 
+from bisect import bisect_left
+from collections import defaultdict
+
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 
+from fxmart.operators import quality
 from fxmart.plans import corrections, load, marts
 from fxmart.sources.tables import read_table
 
@@ -46,3 +51,26 @@ def test_correction_gives_the_rows_of_a_full_rebuild(spark, sf001):
     assert rows.exceptAll(rebuilt).isEmpty()
     old = marts.volatility(rates).drop("version")
     assert rebuilt.exceptAll(old).exceptAll(rows).isEmpty()
+
+    # Exactly the rows on a corrected day or among the next 30 of the series, even where a currency was removed.
+    key = ["feed_id", "char_code", "rate_date"]
+    replaced = landed.select("feed_id", F.col("date").alias("rate_date")).distinct()
+    replaced = replaced.join(quality.rejected_days(landed).select("feed_id", F.col("date").alias("rate_date")), ["feed_id", "rate_date"], "left_anti")
+    updated = rates.join(replaced, ["feed_id", "rate_date"], "left_anti").select(*key).unionByName(new.select(*key))
+    corrected = rates.select(*key).unionByName(new.select(*key)).join(replaced, ["feed_id", "rate_date"], "left_semi")
+    series, days = defaultdict(list), defaultdict(set)
+    for r in updated.collect():
+        series[r.feed_id, r.char_code].append(r.rate_date)
+    for r in corrected.collect():
+        days[r.feed_id, r.char_code].add(r.rate_date)
+    reached, removed = set(), 0
+    for name, marks in days.items():
+        dates = sorted(series[name])
+        for day in marks:
+            at = bisect_left(dates, day)
+            own = dates[at : at + 1] == [day]
+            removed += not own
+            reached |= {(*name, d) for d in dates[at : at + 30 + own]}
+    in_mart = {(r.feed_id, r.currency_code, r.rate_date) for r in rebuilt.collect()}
+    assert removed > 0
+    assert {(r.feed_id, r.currency_code, r.rate_date) for r in rows.collect()} == reached & in_mart

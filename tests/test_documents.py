@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fxmart.plans import documents, load
+from fxmart.sources import xml
 
 FIELDS = ["NumCode", "CharCode", "Nominal", "Name", "Value"]
 
@@ -201,3 +202,17 @@ def test_missing_days(spark, root):
             day += dt.timedelta(days=1)
     got = {tuple(r) for r in documents.missing_days_job(spark, root).collect()}
     assert got == want
+
+
+def test_documents_with_more_than_one_root(spark):
+    """Texts made up for the test; Python's parser decides which are well-formed."""
+    quote = "<Valute><CharCode>USD</CharCode></Valute>"
+    one = f"<ValCurs>{quote}</ValCurs>"
+    texts = [
+        one, one + one, one + "junk<ValCurs/>", "<ValCurs/>" + one, f'<ValCurs a="/>">{quote}</ValCurs>\n', one + "<!-- </ValCurs> x -->",
+        f"<ValCurs><!-- </ValCurs> -->{quote}</ValCurs >", one + "<?note <ValCurs/> x ?>", "<ValCurs a='1'/>", "<ValCurs/> <Other/>",
+        f"<?xml version='1.0'?><ValCurs>{quote}<Name><![CDATA[</ValCurs> x]]></Name></ValCurs>",
+    ]
+    docs = spark.createDataFrame([(i, t, 200) for i, t in enumerate(texts)], "doc_id long, xml string, http_status int")
+    found = {r.doc_id: r.error for r in xml.with_parsed(docs).select("doc_id", "error").collect()}
+    assert found == {i: classify({"http_status": 200, "xml": t})[0] for i, t in enumerate(texts)}
