@@ -48,11 +48,35 @@ CLASSES = (
 ALLOWED = (
     r"^[0-9]+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^([A-Z]?[a-z]+|[A-Z]+)([/_+-]+([A-Z]?[a-z]+|[A-Z]+))*$",
+    r"^([A-Z]?[a-z]+|[A-Z]+)([/_+-]+([A-Z]?[a-z]+|[A-Z]+))*+$",
     r"(?i)example|placeholder|dummy|changeme|xxxx",
 )
 
 
+# Elements of a growing array that are copied together when one is added.
+PIECE = 64
+
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+
+
+def _grown(pieces: Column, piece: Column, item: Column, add: Column | None = None) -> list[Column]:
+    """The fields ``pieces`` and ``piece`` of a long list with one more item, if ``add`` holds."""
+    full = F.size(piece) >= PIECE
+    more = F.when(full, F.array_append(pieces, piece)).otherwise(pieces)
+    last = F.when(full, F.array(item)).otherwise(F.array_append(piece, item))
+    if add is not None:
+        more, last = F.when(add, more).otherwise(pieces), F.when(add, last).otherwise(piece)
+    return [more.alias("pieces"), last.alias("piece")]
+
+
+def _empty(kind: str) -> list[Column]:
+    return [F.array().cast(f"array<array<{kind}>>").alias("pieces"), F.array().cast(f"array<{kind}>").alias("piece")]
+
+
+def _listed(acc: Column) -> Column:
+    return F.flatten(F.array_append(acc["pieces"], acc["piece"]))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches, left to right, as structs (start, end, value); code points, end exclusive.
 
@@ -62,18 +86,17 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
     lengths = F.zip_with(between, whole, lambda b, w: F.struct(F.char_length(b).alias("gap"), F.char_length(w).alias("len")))
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
     placed = F.aggregate(
         lengths,
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
+        F.struct(F.lit(0).alias("at"), *_empty("struct<start:int,end:int>")),
         lambda acc, x: F.struct(
             (acc["at"] + x["gap"] + x["len"]).alias("at"),
-            F.array_append(
-                acc["spans"],
+            *_grown(
+                acc["pieces"], acc["piece"],
                 F.struct((acc["at"] + x["gap"]).alias("start"), (acc["at"] + x["gap"] + x["len"]).alias("end")),
-            ).alias("spans"),
+            ),
         ),
-        lambda acc: acc["spans"],
+        _listed,
     )
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     found = F.zip_with(placed, values, lambda s, v: F.struct(s["start"].alias("start"), s["end"].alias("end"), v.alias("value")))
@@ -126,6 +149,36 @@ def random_part(value: Column, alphabet: str, least_bits: float, window: int = W
     )
 
 
+def _outside(new: Column, others: Column) -> Column:
+    """The spans of ``new``, which don't overlap, that have a whole window of characters outside ``others``.
+
+    One pass over all spans by start: it keeps the few others that are still open, and
+    the latest new span with the characters that no other one has taken from it.
+    """
+    nothing = F.lit(None).cast(SPAN)
+
+    def event(is_new):
+        return lambda s: F.struct(s["start"].alias("start"), F.lit(is_new).alias("new"), s.alias("span"))
+
+    events = F.array_sort(F.concat(F.transform(others, event(False)), F.transform(new, event(True))))
+    start = F.struct(F.array().cast(f"array<{SPAN}>").alias("open"), nothing.alias("last"), F.lit(0).alias("left"), *_empty(SPAN))
+
+    def step(acc, e):
+        s, last = e["span"], acc["last"]
+        still = F.filter(acc["open"], lambda o: o["end"] > s["start"])
+        taken = F.aggregate(still, F.lit(0), lambda n, o: n + F.least(o["end"], s["end"]) - s["start"])
+        from_last = F.greatest(F.lit(0), F.coalesce(F.least(last["end"], s["end"]) - s["start"], F.lit(0)))
+        return F.struct(
+            F.when(e["new"], still).otherwise(F.array_append(still, s)).alias("open"),
+            F.when(e["new"], s).otherwise(last).alias("last"),
+            F.when(e["new"], s["end"] - s["start"] - taken).otherwise(acc["left"] - from_last).alias("left"),
+            *_grown(acc["pieces"], acc["piece"], last, e["new"] & (acc["left"] >= WINDOW)),
+        )
+
+    ended = F.struct(F.lit(0).alias("start"), F.lit(True).alias("new"), F.lit(None).cast(SPAN).alias("span"))
+    return F.when(F.size(new) > 0, F.aggregate(F.array_append(events, ended), start, step, _listed)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``, an array of (start, rank, end, kind) in text order.
 
@@ -149,7 +202,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     ]
     random = {}
     for rank, (kind, pattern, alphabet, bits) in enumerate(CLASSES, len(KINDS)):
-        unexplained = F.filter(matches(text, pattern), lambda m: ~F.coalesce(m["value"].rlike("|".join(allowed)), F.lit(False)))
+        explained = "|".join([*allowed, f"^{HEX}$"])  # a whole string of the shape hex is listed already
+        unexplained = F.filter(matches(text, pattern), lambda m: ~F.coalesce(m["value"].rlike(explained), F.lit(False)))
         parts = F.transform(
             unexplained, lambda m: F.struct(m["start"].alias("start"), random_part(m["value"], alphabet, bits).alias("part"))
         )
@@ -158,17 +212,9 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
             lambda p: span(rank, kind, p["start"] + p["part"]["first"], p["start"] + p["part"]["last"]),
         )
 
-    def outside(s, others):
-        """How many characters of a span lie in none of the others."""
-        return F.aggregate(
-            others, s["end"] - s["start"],
-            lambda left, o: left - F.greatest(F.lit(0), F.least(s["end"], o["end"]) - F.greatest(s["start"], o["start"])),
-        )
-
     found = docs.drop("secrets").withColumns({"secrets": F.concat(*shaped), **random})
     for column in random:
-        new = F.filter(column, lambda s: outside(s, F.col("secrets")) >= WINDOW)
-        found = found.withColumn("secrets", F.concat("secrets", new))
+        found = found.withColumn("secrets", F.concat("secrets", _outside(F.col(column), F.col("secrets"))))
     return found.withColumn("secrets", F.array_sort("secrets")).drop(*random)
 
 

@@ -1,5 +1,6 @@
 """Decontamination, quality, URL and secret filters."""
 
+import hashlib
 import random
 import string
 
@@ -96,3 +97,30 @@ def test_few_random_strings_are_missed(spark, letters):
     texts = [(f"key {s} end",) for s in drawn if set(s) & set(string.digits)][:2_000]
     found = secrets.find_secrets(spark.createDataFrame(texts, "text string"))
     assert found.where(F.size("secrets") == 0).count() <= 0.015 * len(texts)
+
+
+def test_secrets_in_long_texts(spark):
+    """A megabyte of joined words, and a long list of checksums; all made up for the test."""
+    sums = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(10_000)]
+    texts = ["word-" * 200_000 + "word", "\n".join(sums)]
+    found = secrets.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).select("secrets").collect()
+    assert [len(r.secrets) for r in found] == [0, len(sums)]
+    assert [(s.start, s.end, s.kind) for s in found[1].secrets[-2:]] == [(41 * i, 41 * i + 40, "hex") for i in (9_998, 9_999)]
+
+
+def test_random_parts_outside_other_spans(spark):
+    """Spans made up for the test, against a direct count of the characters outside."""
+    random.seed(6)
+    rows = []
+    for _ in range(200):
+        at, new = 0, []
+        for _ in range(random.randint(0, 5)):
+            at += random.randint(0, 40)
+            new.append((at, 6, at + random.randint(20, 60), "new"))
+            at = new[-1][2]
+        others = sorted((a, rank, a + random.randint(8, 50), "other") for rank in range(2) for a in range(random.randint(0, 60), 300, 60))
+        rows.append((new, others))
+    frame = spark.createDataFrame(rows, f"new array<{secrets.SPAN}>, others array<{secrets.SPAN}>")
+    for r in frame.select("new", "others", secrets._outside(F.col("new"), F.col("others")).alias("got")).collect():
+        free = [s for s in r.new if s.end - s.start - sum(max(0, min(s.end, o.end) - max(s.start, o.start)) for o in r.others) >= secrets.WINDOW]
+        assert r.got == free
