@@ -19,12 +19,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +36,19 @@ from fxmart.llm import tables
 # Words are split off before merging: contractions, letters, digits, other signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The same for texts in ASCII, which need no Unicode tables.
+SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
 # Texts to encode or decode at a time.
 ROWS = 500
 
 # Encoded words that a task keeps at hand, and the longest of them.
-KEPT_WORDS, KEPT_LENGTH = 200_000, 40
+KEPT_WORDS, KEPT_LENGTH = 150_000, 40
+
+
+def split(text: str) -> list[str]:
+    """The words of a text; together they are the text."""
+    return (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
 
 
 def byte_names() -> dict[str, int]:
@@ -61,7 +71,10 @@ class MergeAutomaton:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.labels = dict.fromkeys(range(max([*vocab.values(), *self.special.values()]) + 1), b"")
         self.labels |= {i: label for label, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.longest = max(map(len, self.ids))
+        self.reach: dict[bytes, int] = {}  # the longest token that begins with four given bytes
+        for token in self.ids:
+            if len(token) >= 4:
+                self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 0))
         self.removed: dict[tuple[int, int], int] = {}  # arc b after a -> the gadget that removed it
         self.made: dict[int, tuple[int, int, int]] = {}  # c -> gadget, a, b
         for gadget, merge in enumerate(parsed["model"]["merges"]):
@@ -94,12 +107,14 @@ class MergeAutomaton:
         """
         tokens: list[int] = []
         closed: set[int] = set()
-        start, end = 0, min(len(word), self.longest)
-        while start < len(word):
-            token = None if end in closed else self.ids.get(word[start:end])
+        length, ids, reach = len(word), self.ids, self.reach
+        start, end = 0, min(length, reach.get(word[:4], 3))
+        while start < length:
+            token = None if end in closed else ids.get(word[start:end])
             if token is not None and (not tokens or self.has_arc(tokens[-1], token)):
                 tokens.append(token)
-                start, end = end, min(len(word), end + self.longest)
+                start = end
+                end = min(length, start + reach.get(word[start : start + 4], 3))
             elif end > start + 1:
                 end -= 1
             else:  # no arc leads on from here: take back the last token and try a shorter one
@@ -111,17 +126,23 @@ class MergeAutomaton:
 
 
 class Encoder(dict):
-    """Words with their tokens as packed 32-bit numbers; a missing word is encoded when asked for."""
+    """Words with their tokens as packed 32-bit numbers; a missing word is encoded when asked for.
+
+    When it is full, its words make room, but those asked for again soon are kept.
+    """
 
     def __init__(self, automaton: MergeAutomaton):
         self.automaton = automaton
+        self.earlier: dict[str, bytes] = {}
+        self.label_array = pa.array([automaton.labels[i] for i in range(len(automaton.labels))], pa.binary())
         special = sorted(automaton.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.automaton.path(word.encode())).tobytes()
+        packed = self.earlier.get(word) or array("i", self.automaton.path(word.encode())).tobytes()
         if len(word) <= KEPT_LENGTH:
             if len(self) >= KEPT_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = packed
         return packed
@@ -129,7 +150,7 @@ class Encoder(dict):
     def packed(self, text: str) -> bytes:
         parts = self.special.split(text) if self.special else [text]
         return b"".join(
-            np.int32(self.automaton.special[part]).tobytes() if i % 2 else b"".join(map(self.__getitem__, SPLIT.findall(part)))
+            np.int32(self.automaton.special[part]).tobytes() if i % 2 else b"".join(map(self.__getitem__, split(part)))
             for i, part in enumerate(parts)
         )
 
@@ -146,9 +167,15 @@ def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
-def _decode(tokens: pa.Array, labels: dict[int, bytes]) -> pa.Array:
-    texts = [b"".join(map(labels.__getitem__, ids or ())).decode("utf-8", "replace") for ids in tokens.to_pylist()]
-    return pa.array(texts, pa.string())
+def _decode(tokens: pa.Array, labels: pa.Array) -> pa.Array:
+    """The texts that lists of tokens spell; ``labels`` holds each token's bytes at its number."""
+    lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+    ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, labels.take(tokens.flatten())), b"")
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # some tokens split a character that the others don't complete
+        return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
 
 
 def default_tokenizer() -> str:
@@ -191,7 +218,7 @@ def decode(encoded: DataFrame, tokenizer: str | None = None, column: str = "deco
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = _encoder(definition.value).automaton.labels
+        labels = _encoder(definition.value).label_array
         for tokens in batches:
             for start in range(0, len(tokens), ROWS):
                 yield _decode(tokens.slice(start, ROWS), labels)

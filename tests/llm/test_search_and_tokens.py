@@ -48,6 +48,19 @@ def test_tokens_equal_the_library(spark):
         assert r.decoded == (r.text or "")
 
 
+def test_control_characters_and_split_characters(spark):
+    """ASCII texts with every character, and token lists that end inside a character."""
+    random.seed(5)
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    texts = ["".join(chr(random.choice([*range(128), 32, 32, 39, 97, 115])) for _ in range(random.randint(1, 80))) for _ in range(300)]
+    for r in bpe.encode(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert r.tokens == library.encode(r.text, add_special_tokens=False).ids
+    whole = library.encode("日本 é 😀 x", add_special_tokens=False).ids
+    lists = [whole[i:j] for i in range(len(whole)) for j in range(i, len(whole) + 1)] + [None]
+    got = bpe.decode(spark.createDataFrame([(ids,) for ids in lists], "tokens array<int>").coalesce(1)).collect()
+    assert [r.decoded for r in got] == [library.decode(ids or [], skip_special_tokens=False) for ids in lists]
+
+
 @pytest.mark.parametrize("links", [[(1, 2), (3, 2), (3, 4), (9, 8), (5, 5)], [(i, i + 1) for i in range(40)], []])
 def test_components(spark, links):
     root = {n: n for link in links for n in link}
