@@ -9,6 +9,8 @@ distance are then ranked by their true inner product.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,16 +19,19 @@ from pyspark.sql import functions as F
 
 from fxmart.llm import tables
 
-# Pivots, and how many of them represent a vector. Both are needed this large where vectors form no clusters.
-PIVOTS, LISTED = 512, 128
+# Pivots, and how many of them represent a vector.
+PIVOTS, LISTED = 512, 48
 
-# Vectors of one block whose true inner product is computed for a query. A tenth of this finds over 95 % of
-# the true neighbours among random vectors of 64 numbers. The rest is for large groups of near copies, whose
-# members have almost the same pivots in the same order: a third of a block may be one such group.
-RERANKED = 10_000
+# The share of a block's vectors, nearest by footrule distance, whose inner product with a query is computed.
+# Random vectors of 64 numbers form no clusters and need this much to find over 95 % of the true neighbours.
+RERANKED = 0.25
 
-# Vectors and queries that meet in one task.
-VECTOR_BLOCK, QUERY_BLOCK = 25_000, 500
+# Vectors whose order agrees with the query's at least so far (1: the same order) are always compared in full,
+# whatever their number: a large group of near copies has almost one order, which can't rank its members.
+ALIKE = 0.5
+
+# Vectors and queries that meet in one task. A vector is sent once for each block of queries.
+VECTOR_BLOCK, QUERY_BLOCK = 10_000, 20_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -46,28 +51,47 @@ class InvertedFiles:
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray, listed: int):
         self.vectors, self.pivots, self.listed = vectors, pivots, min(listed, len(pivots))
+        self.longest = np.linalg.norm(vectors, axis=1).max()
         order = pivot_ranks(vectors, pivots, self.listed)
         by_pivot = np.argsort(order, axis=None, kind="stable")
-        self.vector, self.rank = by_pivot // self.listed, by_pivot % self.listed
+        self.vector, self.rank = by_pivot // self.listed, (by_pivot % self.listed).astype(np.int32)
         self.bounds = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
 
-    def nearest(self, query: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` vectors whose pivot order has the least footrule distance to the query's; ties to the first.
+    def near(self, order: np.ndarray, least: int) -> np.ndarray:
+        """The vectors with the least footrule distance to a pivot order: ``least`` or more, with all ties and all that are alike.
 
         A pivot that is not listed has the rank after the last. Then each pivot that both
         list brings the orders closer by twice what its worse rank leaves to that.
         """
-        closer = np.zeros(len(self.vectors), np.int64)
-        for rank, pivot in enumerate(pivot_ranks(query[None], self.pivots, self.listed)[0]):
+        closer = np.zeros(len(self.vectors), np.int32)
+        for rank, pivot in enumerate(order):
             file = slice(self.bounds[pivot], self.bounds[pivot + 1])
             closer[self.vector[file]] += self.listed - np.maximum(self.rank[file], rank)  # a vector is in a file once
-        if count >= len(closer):
-            return np.arange(len(closer))
-        return np.argpartition(-(closer * len(closer) - np.arange(len(closer))), count)[:count]
+        last = len(closer) - min(least, len(closer))
+        same = self.listed * (self.listed + 1) // 2
+        return np.flatnonzero(closer >= min(np.partition(closer, last)[last], ALIKE * same))
+
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int, reranked: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ``k`` best of its near vectors and their inner products, best first, ties to the first vector.
+
+        own: the place of each query among the vectors, which is left out; -1 if it is not there.
+        """
+        least = max(k + 1, math.ceil(reranked * len(self.vectors)))
+        for query, self_at, order in zip(queries, own, pivot_ranks(queries, self.pivots, self.listed)):
+            near = self.near(order, least)
+            near = near[near != self_at]
+            scores = self.vectors[near] @ query
+            if len(near) > k:
+                # Matrix products can round equal rows differently: whatever comes close to the last place is added up anew.
+                last = np.partition(scores, -k)[-k]
+                near = near[~(scores < last - 1e-9 * self.longest * np.linalg.norm(query))]
+            scores = (self.vectors[near] * query).sum(axis=1)
+            best = np.lexsort((near, -scores))[:k]
+            yield near[best], scores[best]
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = PIVOTS, listed: int = LISTED, reranked: int = RERANKED
+    vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = PIVOTS, listed: int = LISTED, reranked: float = RERANKED
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors found nearest to each query by inner product, without itself.
 
@@ -84,18 +108,16 @@ def nearest_neighbours(
     parts, query_parts = (1 + t.count() // size for t, size in ((vectors, VECTOR_BLOCK), (queries, QUERY_BLOCK)))
 
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        found: list[tuple[int, int, float]] = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(queries) and len(vectors):
             vectors = vectors.sort_values("vec_id")
-            ids = vectors["vec_id"].to_numpy()
+            ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+            at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
+            own = np.where(ids[at] == query_ids, at, -1)
             files = InvertedFiles(np.stack(vectors["vector"]), chosen.value, listed)
-            for query_id, query in zip(queries["vec_id"], queries["vector"]):
-                near = files.nearest(query, reranked)
-                near = near[ids[near] != query_id]
-                scores = (files.vectors[near] * query).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:k]
-                found += zip([query_id] * len(best), ids[near[best]], scores[best])
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            results = files.search(np.stack(queries["vector"]), own, k, reranked)
+            found = [pd.DataFrame({"query_id": q, "vec_id": ids[near], "score": scores}) for q, (near, scores) in zip(query_ids, results)]
+        return pd.concat(found)
 
     def blocks(table: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
         return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts))).withColumn(

@@ -19,7 +19,7 @@ def test_recall_of_neighbours(spark, monkeypatch):
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     rows += [(5_000, None, "x"), (5_001, [0.0] * 32, "x"), (5_002, [float("nan")] * 32, "x"), (5_003, [None] * 32, "x"), (None, [1.0] * 32, "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 10 or vec_id >= 5000"), k=10, reranked=400).collect()
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 10 or vec_id >= 5000"), k=10).collect()
     assert {r.query_id for r in found} == set(range(10, 4_000, 100))
     hits = 0
     for query in range(10, 4_000, 100):
@@ -35,6 +35,21 @@ def test_recall_of_neighbours(spark, monkeypatch):
     assert neighbours.nearest_neighbours(table.where(F.lit(False)), table).isEmpty()
 
 
+def test_recall_within_a_large_group_of_near_copies():
+    """A third of the vectors are near copies of one: their pivots hardly differ, so all of them have to be compared."""
+    random_numbers = np.random.default_rng(3)
+    vectors = random_numbers.normal(size=(3_000, 32))
+    vectors[:1_000] = vectors[0] + 0.02 * random_numbers.normal(size=(1_000, 32))
+    files = neighbours.InvertedFiles(vectors, vectors[-200:], 48)
+    queries = np.arange(0, 1_000, 20)
+    hits = 0
+    for query, (found, _) in zip(queries, files.search(vectors[queries], queries, 20, 0.05)):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(found) & set(np.argsort(-scores)[:20]))
+    assert hits >= 0.95 * 20 * len(queries)
+
+
 def test_tokens_equal_the_library(spark):
     random.seed(4)
     letters = ["the", " ", "\n", "é", "ß", "'ll", "123", "--", "aaaaaaa", "<|endoftext|>", "日本", "\t", "Zq", "😀"]
