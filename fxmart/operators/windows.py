@@ -8,6 +8,7 @@ the series, never the currency alone.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,56 +19,69 @@ from fxmart.functions.returns import abs_return, flag_anomaly, pct_return, z_sco
 SERIES = ["feed_id", "char_code"]
 
 
-def series_window(extra_keys=(), order_col: str = "rate_date"):
-    """Rows of one series (plus ``extra_keys``) in date order."""
-    return Window.partitionBy(*extra_keys, *SERIES).orderBy(order_col)
+@dataclass(frozen=True)
+class DailyRuns:
+    """Runs that each see only the ``span`` days before their own day and that day, one for every day from ``first`` to ``last``."""
 
+    first: Column
+    last: Column
+    span: int
 
-def rolling_frame(n: int = 30, extra_keys=()):
+
+def series_window(order_col: str = "rate_date"):
+    """Rows of one series in date order."""
+    return Window.partitionBy(*SERIES).orderBy(order_col)
+
+
+def rolling_frame(n: int = 30):
     """The row and its ``n - 1`` preceding rows (rows, not days)."""
-    return series_window(extra_keys).rowsBetween(-(n - 1), Window.currentRow)
+    return series_window().rowsBetween(-(n - 1), Window.currentRow)
 
 
-def with_previous(df: DataFrame, extra_keys=()) -> DataFrame:
+def with_previous(df: DataFrame) -> DataFrame:
     """Add ``prev_rate`` and ``prev_date``: the series' previous row, whatever the gap."""
-    w = series_window(extra_keys)
+    w = series_window()
     return df.withColumn("prev_rate", F.lag("rate_per_unit").over(w)).withColumn(
         "prev_date", F.lag("rate_date").over(w)
     )
 
 
-def with_returns(df: DataFrame, extra_keys=()) -> DataFrame:
+def with_returns(df: DataFrame) -> DataFrame:
     """Add ``prev_rate``, ``prev_date``, ``daily_return_pct`` and ``daily_return_abs``."""
-    df = with_previous(df, extra_keys)
+    df = with_previous(df)
     return df.withColumn("daily_return_pct", pct_return("rate_per_unit", "prev_rate")).withColumn(
         "daily_return_abs", abs_return("rate_per_unit", "prev_rate")
     )
 
 
-def rolling_count(n: int = 30, extra_keys=()) -> Column:
+def rolling_count(n: int = 30) -> Column:
     """Rows in the trailing ``n``-row frame (1 to ``n``)."""
-    return F.count(F.lit(1)).over(rolling_frame(n, extra_keys))
+    return F.count(F.lit(1)).over(rolling_frame(n))
 
 
-def rolling_avg(col, n: int = 30, extra_keys=()) -> Column:
+def rolling_avg(col, n: int = 30) -> Column:
     """Trailing ``n``-row mean of ``col``, skipping NULLs."""
-    return F.avg(F.col(col).cast("double")).over(rolling_frame(n, extra_keys))
+    return F.avg(F.col(col).cast("double")).over(rolling_frame(n))
 
 
-def rolling_volatility(col, n: int = 30, extra_keys=()) -> Column:
+def rolling_volatility(col, n: int = 30) -> Column:
     """Population standard deviation over the frame (not the sample form, not annualised)."""
-    return F.stddev_pop(F.col(col).cast("double")).over(rolling_frame(n, extra_keys))
+    return F.stddev_pop(F.col(col).cast("double")).over(rolling_frame(n))
 
 
-def _frame_sums(df: DataFrame, n: int, extra_keys=()) -> DataFrame:
+def _frame_sums(df: DataFrame, n: int, runs: DailyRuns | None = None) -> DataFrame:
     """Exact sums over each row's trailing ``n``-row frame, from running totals.
 
     A sliding frame makes Spark re-aggregate every frame row for every row;
     a running total is one pass, and the frame's sum is the running total
     minus the one ``n`` rows earlier (``lag``). Rates are whole 1/10000 units
     and returns whole hundredths, so all sums are exact integers.
+
+    With ``runs``, only rows whose whole frame some run sees are kept, as the newest
+    such run computes them. Where the run does not see the row before the frame, it
+    knows no return for the frame's first row, which is then left out of the sums.
     """
-    w = series_window(extra_keys)
+    w = series_window()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rate = (F.col("rate_per_unit") * 10000).cast("long")
     ret = (F.col("daily_return_pct") * 100).cast("long")
@@ -81,10 +95,20 @@ def _frame_sums(df: DataFrame, n: int, extra_keys=()) -> DataFrame:
         F.sum(ret).over(running).alias("_ret_s"),
         F.sum(ret_wide * ret_wide).over(running).alias("_ret_q"),
     )
-    cums = ["_rate_n", "_rate_s", "_ret_n", "_ret_s", "_ret_q"]
-    framed = [(F.col(c) - F.coalesce(F.lag(c, n).over(w), F.lit(0))).alias(c) for c in cums]
-    others = [c for c in df.columns if c not in cums]
-    return df.select(*others, *framed)
+    rate_sums, return_sums = ["_rate_n", "_rate_s"], ["_ret_n", "_ret_s", "_ret_q"]
+    others = [c for c in df.columns if c not in rate_sums + return_sums]
+
+    def before_frame(column: str) -> Column:
+        return F.lag(column, n).over(w)
+
+    earlier = {c: before_frame(c) for c in rate_sums + return_sums}
+    if runs is None:
+        return df.select(*others, *[(F.col(c) - F.coalesce(e, F.lit(0))).alias(c) for c, e in earlier.items()])
+    run = F.least(F.date_add(F.lag("rate_date", n - 1).over(w), runs.span), runs.last)
+    sees_before = F.coalesce(before_frame("rate_date") >= F.date_sub(run, runs.span), F.lit(False))
+    earlier |= {c: F.when(sees_before, before_frame(c)).otherwise(F.lag(c, n - 1).over(w)) for c in return_sums}
+    framed = [(F.col(c) - F.coalesce(e, F.lit(0))).alias(c) for c, e in earlier.items()]
+    return df.select(*others, *framed, run.alias("_run")).where(F.col("_run") >= F.greatest("rate_date", runs.first))
 
 
 def _places(ticks, parts=None) -> Column:
@@ -109,7 +133,7 @@ def volatility_rows(
     n: int = 30,
     score: str = "return",
     threshold: float = 2.0,
-    extra_keys=(),
+    runs: DailyRuns | None = None,
 ) -> DataFrame:
     """Returns, rolling statistics, z-score and anomaly flag per series row, full frames only.
 
@@ -123,9 +147,12 @@ def volatility_rows(
     ordering, so Spark plans one exchange and one sort. The ``_truncated``
     columns are the mean rate and the deviation cut to four places, derived from
     the same integers, so that a value on a step is never cut below it.
+
+    ``runs`` gives the rows as daily runs over short slices of the table report them,
+    each as the newest run that reports it; ``rates`` then holds all days that the runs see.
     """
-    base = rates.select(*extra_keys, *SERIES, "rate_date", "rate_per_unit")
-    df = _frame_sums(with_returns(base, extra_keys), n, extra_keys)
+    base = rates.select(*SERIES, "rate_date", "rate_per_unit")
+    df = _frame_sums(with_returns(base), n, runs)
     rate_n, ret_n = F.col("_rate_n"), F.col("_ret_n")
     spread = ret_n.cast("decimal(38,0)") * F.col("_ret_q") - F.col("_ret_s").cast("decimal(38,0)") * F.col(
         "_ret_s"

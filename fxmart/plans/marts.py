@@ -5,8 +5,8 @@
   return, z-score and anomaly flag -- one exchange and one sort per series;
 * the daily incremental and standalone variants, which cut the input to a
   short slice before the window so the work stays bounded;
-* backfills of those daily runs over a range of days, done as one job by
-  copying each row into every run whose slice holds it.
+* backfills of those daily runs over a range of days, done in one pass over the
+  series: which runs see a row's whole frame follows from the dates.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from fxmart.operators import storage
 from fxmart.operators.aggregates import period_rates
 from fxmart.operators.filters import calendar_week, trailing_days
 from fxmart.operators.windows import (
+    DailyRuns,
     latest_version,
     volatility_rows,
     with_returns,
@@ -150,30 +151,33 @@ def volatility_level_job(spark: SparkSession, root: str, day="2024-06-26", at=No
     return save_volatility(spark, rows, path, schema=schemas.VOLATILITY_LEVEL, mode="append")
 
 
-def _runs(rates: DataFrame, start, end, span: int) -> DataFrame:
-    """Copy each row into every daily run ``run_day`` in [start, end] whose slice
-    ``run_day - span .. run_day`` holds it. Each row is copied at most ``span + 1`` times."""
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    rates = rates.where(F.col("rate_date").between(F.date_sub(s, span), e))
-    first = F.greatest(F.col("rate_date"), s)
-    last = F.least(F.date_add(F.col("rate_date"), span), e)
-    return rates.withColumn("run_day", F.explode(F.sequence(first, last)))
+def _seen_by_runs(rates: DataFrame, runs: DailyRuns) -> DataFrame:
+    """The rates that at least one of the runs sees."""
+    return rates.where(F.col("rate_date").between(F.date_sub(runs.first, runs.span), runs.last))
 
 
 def volatility_level_history(rates: DataFrame, start, end, n: int = 30) -> DataFrame:
-    """The standalone level score for every day from ``start`` to ``end``, one run per day, in one job."""
-    runs = _runs(rates, start, end, n - 1)
-    rows = volatility_rows(runs, n=n, score="level", extra_keys=["run_day"])
-    return rows.where(F.col("rate_date") == F.col("run_day")).select(*LEVEL_COLUMNS)
+    """The standalone level score for every day from ``start`` to ``end``, one run per day, in one pass.
+
+    A run reports its own day alone, so the last run that may report a row is the one of its day.
+    """
+    first, last = (F.lit(day).cast("date") for day in (start, end))
+    seen = _seen_by_runs(rates, DailyRuns(first, last, n - 1))
+    return volatility_rows(seen, n=n, score="level", runs=DailyRuns(first, F.col("rate_date"), n - 1)).select(*LEVEL_COLUMNS)
 
 
 def incremental_replay(rates: DataFrame, start, end, n: int = 30) -> DataFrame:
     """Replay the incremental daily run for each day from ``start`` to ``end`` and keep, per key,
-    the row of the newest run that emitted it (the run day is the version)."""
-    runs = _runs(rates, start, end, n)
-    rows = volatility_rows(runs, n=n, score="return", extra_keys=["run_day"])
-    rows = rows.select(*VOLATILITY_COLUMNS, F.col("run_day").alias("version"))
-    return latest_version(rows, schemas.VOLATILITY_KEY).drop("version")
+    the row of the newest run that emitted it.
+
+    Which run that is follows from the dates of the row's frame, so each row is computed
+    once, in one pass over its series. Of rows that share a key, the last one counts.
+    """
+    runs = DailyRuns(*(F.lit(day).cast("date") for day in (start, end)), n)
+    rows = volatility_rows(_seen_by_runs(rates, runs), n=n, score="return", runs=runs)
+    following = F.lead("rate_date").over(Window.partitionBy("feed_id", "currency_code").orderBy("rate_date"))
+    rows = rows.select(*VOLATILITY_COLUMNS, following.alias("_following"))
+    return rows.where(~F.col("_following").eqNullSafe(F.col("rate_date"))).drop("_following")
 
 
 def volatility_level_history_job(spark: SparkSession, root: str, start="2024-06-01", end="2024-06-30") -> DataFrame:
