@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fxmart.plans import analysis, anomaly_model, corrections, daily, documents, load, marts, reports
+from fxmart.plans import accounts, analysis, anomaly_model, corrections, daily, documents, load, marts, reports
 from fxmart.sources import tables
 from fxmart.streaming import catch_up
 from fxmart.streaming import marts as streaming_marts
@@ -56,6 +56,10 @@ JOBS = {
     "return_correlations": analysis.return_correlations_job,
     "rate_dashboard": analysis.rate_dashboard_job,
     "converted_payments": analysis.converted_payments_job,
+    "unbooked_payments": accounts.unbooked_payments_job,
+    "month_end_revaluation": accounts.month_end_revaluation_job,
+    "value_at_risk": accounts.value_at_risk_job,
+    "rate_history": corrections.rate_history_job,
     "rates_as_known": corrections.rates_as_known_job,
     "volatility_correction": corrections.volatility_correction_job,
     "currency_dimension": reports.currency_dimension_job,

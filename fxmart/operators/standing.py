@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxmart.operators.storage import conform, rebalance_for_write
+from fxmart.operators.windows import latest_version
 
 PART = "part"
 
@@ -132,11 +133,16 @@ class StandingTable:
         if self.version().number == 0:
             self._commit(Version(base=base))
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write rows into a data folder of their own; its name and the parts in it."""
+    def _write(self, rows: DataFrame, by_range: bool = False) -> tuple[str, list[str]]:
+        """Write rows into a data folder of their own; its name and the parts in it.
+
+        ``by_range`` cuts the files by ranges of ``order``, which takes one more look at the rows.
+        """
         name = uuid.uuid4().hex
         rows = conform(rows, self.schema).withColumn(PART, self._part())
-        rebalance_for_write(rows, PART, self.order).write.partitionBy(PART).parquet(f"{self.path}/data/{name}")
+        in_order = [PART, *self.order]
+        dealt = rows.repartitionByRange(*in_order).sortWithinPartitions(*in_order) if by_range else rebalance_for_write(rows, PART, self.order)
+        dealt.write.partitionBy(PART).parquet(f"{self.path}/data/{name}")
         names = [f.getPath().getName() for f in self._file_system().listStatus(self._path("data", name))]
         return name, [n.removeprefix(f"{PART}=") for n in names if n.startswith(f"{PART}=")]
 
@@ -170,6 +176,24 @@ class StandingTable:
         known = known.where(F.when(F.col("_known"), True).otherwise(stray)).drop("_known")
         kept = self.read(version=before, parts=touched).join(keys, names, "left_anti")
         name, parts = self._write(conform(kept, self.schema).unionByName(conform(known, self.schema)))
+        self._replace_parts(before, touched, name, parts)
+
+    def _replace_parts(self, before: Version, touched: list[str], name: str, parts: list[str]) -> None:
+        """Let the data folder ``name``, which holds ``parts``, stand for everything in the ``touched`` parts."""
         folders = {part: at for part, at in before.folders if part not in touched} | {part: (name,) for part in parts}
         replaced = tuple(sorted({*before.replaced, *touched})) if before.base else ()
         self._commit(replace(before, replaced=replaced, folders=tuple(folders.items())))
+
+    def compact(self, keys: list[str], version_col: str = "version") -> None:
+        """Merge what appended runs have piled up: of the rows with equal ``keys`` only the newest stays.
+
+        Only parts with appended rows are rewritten, so a second call does nothing.
+        What ``latest_version`` reads stays the same, and earlier versions of the table
+        can still be read. The new files are cut by ranges of ``order``: each holds few
+        series, and the bounds in its footer let a query for one series skip the others.
+        """
+        before = self.version()
+        grown = [part for part, at in before.folders if len(at) > 1 or (before.base and part not in before.replaced)]
+        if grown:
+            name, parts = self._write(latest_version(self.read(version=before, parts=grown), keys, version_col), by_range=True)
+            self._replace_parts(before, grown, name, parts)

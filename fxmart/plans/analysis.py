@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxmart.functions.quotes import KEPT_CODES
@@ -90,6 +90,15 @@ def rate_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return rate_dashboard(*(read_table(spark, root, name) for name in ("rates", "feeds", "currencies")))
 
 
+def rates_in_effect(rates: DataFrame, first: Column, last: Column) -> DataFrame:
+    """(feed_id, char_code, day, rate_per_unit): each series' latest known rate on every day from ``first`` to ``last``."""
+    until = F.least(F.date_sub(F.lead("rate_date").over(series_window()), 1), last)
+    spans = rates.where(F.col("rate_per_unit").isNotNull()).select(
+        *SERIES, "rate_per_unit", F.greatest("rate_date", first).alias("from"), until.alias("until")
+    )
+    return spans.where(F.col("from") <= F.col("until")).select(*SERIES, F.explode(F.sequence("from", "until")).alias("day"), "rate_per_unit")
+
+
 def converted_payments(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Payments per day in each feed's base currency, at the rate in effect on that day.
 
@@ -100,12 +109,8 @@ def converted_payments(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """
     totals = payments.groupBy("pay_date", "char_code").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value"))
     first, last = (F.lit(day).cast("date") for day in totals.agg(F.min("pay_date"), F.max("pay_date")).first())
-    until = F.least(F.date_sub(F.lead("rate_date").over(series_window()), 1), last)
-    in_effect = (
-        rates.where(F.col("rate_per_unit").isNotNull())
-        .select(*SERIES, F.col("rate_per_unit").cast("double").alias("rate"), F.greatest("rate_date", first).alias("from"), until.alias("until"))
-        .where(F.col("from") <= F.col("until"))
-        .select(*SERIES, "rate", F.explode(F.sequence("from", "until")).alias("pay_date"))
+    in_effect = rates_in_effect(rates, first, last).select(
+        *SERIES, F.col("day").alias("pay_date"), F.col("rate_per_unit").cast("double").alias("rate")
     )
     converted = in_effect.join(totals, ["pay_date", "char_code"]).select(
         "feed_id", "pay_date", F.col("n").alias("converted"), (F.col("value") * F.col("rate")).alias("amount")

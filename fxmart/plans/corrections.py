@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxmart import schemas, session
@@ -41,6 +41,40 @@ def rates_as_known_job(spark: SparkSession, root: str, at="2024-01-01T00:00:00+0
     return rates_as_known(read_table(spark, root, "rates"), read_table(spark, root, "corrections"), at)
 
 
+def rate_history(rates: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every version of each rate, with the time from which and until which it was valid.
+
+    landed: all landing rows. A passing landing stands for its whole feed-day until the next
+    one; before the first, the loaded rates do. Versions that follow each other without a change are one.
+    """
+    flagged = quality.flag_kept(landed)
+    failing = quality.failing_days(quality.day_counts(flagged, by=LANDING), by=LANDING)
+    in_order = Window.partitionBy("feed_id", "date").orderBy("landed_at")
+    passing = landed.select(*LANDING).distinct().join(failing, LANDING, "left_anti")
+    passing = passing.select(*LANDING, F.lead("landed_at").over(in_order).alias("valid_to"))
+    restated = load.typed_rates(flagged.join(passing, LANDING), keep=["landed_at", "valid_to"]).drop("loaded_at")
+    first = passing.groupBy("feed_id", F.col("date").alias("rate_date")).agg(F.min("landed_at").alias("valid_to"))
+    loaded = rates.join(first, ["feed_id", "rate_date"], "left").where(F.col("valid_to").isNull() | (F.col("loaded_at") < F.col("valid_to")))
+    versions = restated.withColumnRenamed("landed_at", "valid_from").unionByName(loaded.withColumnRenamed("loaded_at", "valid_from"))
+
+    key, content = ["feed_id", "rate_date", "char_code"], F.struct("nominal", "value", "rate_per_unit")
+    by_time = Window.partitionBy(*key).orderBy("valid_from")
+    goes_on = (F.lag("valid_to").over(by_time) == F.col("valid_from")) & F.lag(content).over(by_time).eqNullSafe(content)
+    versions = versions.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    versions = versions.withColumn("stretch", F.sum("starts").over(by_time))
+    return versions.groupBy(*key, "stretch").agg(
+        *[F.first(c).alias(c) for c in ("nominal", "value", "rate_per_unit")],
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+    ).drop("stretch")
+
+
+def rate_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of the rates that were loaded, landed or corrected."""
+    landed = read_table(spark, root, "raw_quotes").unionByName(read_table(spark, root, "corrections"))
+    return rate_history(read_table(spark, root, "rates"), landed)
+
+
 def newest_landings(corrections: DataFrame) -> DataFrame:
     """All rows of each feed-day's newest landing."""
     newest = corrections.groupBy("feed_id", "date").agg(F.max("landed_at").alias("landed_at"))

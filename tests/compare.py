@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["currencies", "feeds", "rate_docs", "raw_quotes", "rates", "weekly_store", "corrections", "events"]
+TABLES = ["currencies", "feeds", "rate_docs", "raw_quotes", "rates", "weekly_store", "corrections", "events", "payments"]
 RUN_TIME_COLUMNS = {"loaded_at", "version", "landed_at"}
 
 

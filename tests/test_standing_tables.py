@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxmart.operators.standing import StandingTable
-from fxmart.schemas import OUTCOMES
+from fxmart.operators.windows import latest_version
+from fxmart.plans import marts
+from fxmart.schemas import OUTCOMES, VOLATILITY, VOLATILITY_KEY
+from fxmart.sources.tables import read_table
 
 DAYS = [dt.date(2026, 11, 3), dt.date(2026, 12, 3), dt.date(2026, 12, 4)]
 
@@ -87,3 +90,34 @@ def test_rows_without_a_replaced_key_are_refused(spark, table):
     with pytest.raises(Exception, match="none of the replaced keys"):
         table.replace_keys(rows(spark, [(1, DAYS[0]), (2, DAYS[0])], "x"), keys_of(spark, [(1, DAYS[0])]))
     assert table.read().where(F.lit(True)).count() == 0
+
+
+def test_compaction_keeps_one_row_per_key_in_files_of_few_series(spark, sf001, tmp_path):
+    order = ("feed_id", "currency_code", "rate_date")
+    mart = StandingTable(spark, str(tmp_path / "mart"), VOLATILITY, "rate_date", order, buckets=1)
+    rates = read_table(spark, sf001, "rates")
+    for day in (20, 21, 21, 22):
+        mart.append(marts.volatility_increment(rates, f"2024-06-{day}", f"2024-06-{day}T12:00:00+00:00"))
+    before, latest = mart.version(), latest_version(mart.read(), VOLATILITY_KEY)
+    stored = mart.read().count()
+    # Tiny partitions stand for a month too large for one file.
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    old = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        mart.compact(VOLATILITY_KEY)
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    after = mart.version()
+    assert mart.read(version=before).count() == stored > mart.read().count() == latest.count()
+    assert mart.read().exceptAll(latest).isEmpty()
+    mart.compact(VOLATILITY_KEY)
+    assert mart.version() == after
+
+    files = mart.read().select("feed_id", F.input_file_name().alias("file")).groupBy("file")
+    bounds = files.agg(F.min("feed_id").alias("low"), F.max("feed_id").alias("high")).collect()
+    feeds = [r.feed_id for r in mart.read().select("feed_id").distinct().collect()]
+    assert len(bounds) >= 6
+    assert sum(b.low <= f <= b.high for b in bounds for f in feeds) <= len(bounds) + len(feeds)
