@@ -70,6 +70,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     document, and they keep their lines if that doc_id is the smallest.
     """
     docs = docs.drop("n_lines", "n_dropped")
+    lines_column, lost_column = tables.unused(docs, "lines"), tables.unused(docs, "lost")
     # Written, so that the join below shuffles both sides itself and can split a line that most documents hold.
     shared = tables.written(shared_lines(docs, min_chars, min_docs), "shared_lines")
     lost = (
@@ -77,18 +78,18 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
         .join(shared, ["h1", "h2"])
         .where(F.col("doc_id") != F.col("owner"))
         .groupBy("doc_id")
-        .agg(F.collect_set("pos").alias("_lost"))
+        .agg(F.collect_set("pos").alias(lost_column))
     )
     # A column of its own: the lines are looked up by position below, and must not be split anew each time.
-    split = docs.join(lost, "doc_id", "left").withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-    gone = F.coalesce("_lost", F.array().cast("array<int>"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
+    split = docs.join(lost, "doc_id", "left").withColumn(lines_column, F.split(F.coalesce("text", F.lit("")), "\n"))
+    gone = F.coalesce(lost_column, F.array().cast("array<int>"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines_column) - 1), gone)
     text = F.when(F.size(gone) == 0, F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+        F.array_join(F.transform(kept, lambda i: F.get(lines_column, i)), "\n")
     )
     return split.select(
         *[(text.alias(c) if c == "text" else F.col(f"`{c}`")) for c in docs.columns],
-        F.size("_lines").cast("long").alias("n_lines"),
+        F.size(lines_column).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_dropped"),
     )
 

@@ -97,9 +97,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     each other.
     """
     docs = docs.drop("n_words", "n_removed")
-    passages = repeated_passages(docs, window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_passages"))
-    cut = docs.join(passages, "doc_id", "left").withColumn("_cut", _without("text", "_passages"))
-    return cut.select(*[F.col("_cut.text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], "_cut.n_words", "_cut.n_removed")
+    found, cut = tables.unused(docs, "passages"), tables.unused(docs, "cut")
+    passages = repeated_passages(docs, window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(found))
+    rows = docs.join(passages, "doc_id", "left").withColumn(cut, _without("text", found))
+    kept = [F.col(f"{cut}.text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return rows.select(*kept, f"{cut}.n_words", f"{cut}.n_removed")
 
 
 def passage_report(spark: SparkSession, root: str) -> DataFrame:

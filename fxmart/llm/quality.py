@@ -160,11 +160,13 @@ def grade(docs: DataFrame, model: GradeModel, least: float = 0.5) -> DataFrame:
             p = sent.value.at_least(np.concatenate(scores))
             yield pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1, dtype=np.int32) * 2), pa.array(p.ravel()))
 
-    graded = docs.drop("expected_grade", "p_good", "keep").withColumn("_tails", tails("text"))
-    return graded.select(
-        "*", (F.get("_tails", 0) + F.get("_tails", 1)).alias("expected_grade"), F.get("_tails", 1).alias("p_good"),
-        (F.get("_tails", 1) >= least).alias("keep"),
-    ).drop("_tails")
+    docs = docs.drop("expected_grade", "p_good", "keep")
+    column = tables.unused(docs, "tails")
+    middling, good = F.get(column, 0), F.get(column, 1)
+    return docs.withColumn(column, tails("text")).select(
+        *[F.col(f"`{c}`") for c in docs.columns],
+        (middling + good).alias("expected_grade"), good.alias("p_good"), (good >= least).alias("keep"),
+    )
 
 
 def quality_grades(spark: SparkSession, root: str) -> DataFrame:

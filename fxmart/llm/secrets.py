@@ -207,7 +207,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
         parts = F.transform(
             unexplained, lambda m: F.struct(m["start"].alias("start"), random_part(m["value"], alphabet, bits).alias("part"))
         )
-        random[f"_{kind}"] = F.transform(
+        random[tables.unused(docs, kind)] = F.transform(
             F.filter(parts, lambda p: p["part"].isNotNull()),
             lambda p: span(rank, kind, p["start"] + p["part"]["first"], p["start"] + p["part"]["last"]),
         )

@@ -239,10 +239,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     and count as one document; rows without one stay whole.
     """
     docs = docs.drop(*CUT.names)
-    ranges = repeated_bytes(docs, length)
-    ranges = ranges.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
-    cut = docs.join(ranges, "doc_id", "left").withColumn("_cut", _without("text", "_ranges"))
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns], "_cut.*")
+    found, cut = tables.unused(docs, "ranges"), tables.unused(docs, "cut")
+    ranges = repeated_bytes(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(found))
+    rows = docs.join(ranges, "doc_id", "left").withColumn(cut, _without("text", found))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns], f"{cut}.*")
 
 
 def suffix_report(spark: SparkSession, root: str) -> DataFrame:

@@ -190,11 +190,12 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules=RULES) -> DataFrame
     Repeated rows are judged alike, one by one.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    parts = pages.select(*[F.col(f"`{c}`") for c in kept], host(F.col("url")).alias("_host"), path(F.col("url")).alias("_path"))
+    page = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page")  # packed, so that no column meets those of the classifier
+    parts = pages.select(page, host(F.col("url")).alias("_host"), path(F.col("url")).alias("_path"))
     learned = F.when(F.col("_blocked") == 1.0, "block").otherwise("allow")
     judged = model.transform(_features(parts)).withColumn("_rule", fitting_rule(F.col("_host"), F.col("_path"), rules))
     return judged.select(
-        *[F.col(f"`{c}`") for c in kept],
+        "page.*",
         F.col("_host").alias("host"),
         F.col("_path").alias("path"),
         F.col("_rule.rule").alias("rule"),
