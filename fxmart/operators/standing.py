@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxmart.operators.storage import conform, rebalance_for_write
+from fxmart.operators.storage import conform, rebalance_for_write, sized_keys
 from fxmart.operators.windows import latest_version
 
 PART = "part"
@@ -168,13 +168,14 @@ class StandingTable:
         bounded by the calendar and the buckets, not by the rows.
         """
         before, names = self.version(), keys.columns
-        touched = [r[0] for r in keys.select(self._part()).distinct().collect()]
+        in_parts = keys.groupBy(self._part()).count().collect()
+        touched, n_keys = [r[0] for r in in_parts], sum(r[1] for r in in_parts)
         if not touched:
             return
         stray = F.raise_error(F.lit(f"a new row has none of the replaced keys ({', '.join(names)})")).cast("boolean")
-        known = rows.join(keys.distinct().withColumn("_known", F.lit(True)), names, "left")
+        known = rows.join(sized_keys(keys.distinct().withColumn("_known", F.lit(True)), n_keys), names, "left")
         known = known.where(F.when(F.col("_known"), True).otherwise(stray)).drop("_known")
-        kept = self.read(version=before, parts=touched).join(keys, names, "left_anti")
+        kept = self.read(version=before, parts=touched).join(sized_keys(keys, n_keys), names, "left_anti")
         name, parts = self._write(conform(kept, self.schema).unionByName(conform(known, self.schema)))
         self._replace_parts(before, touched, name, parts)
 

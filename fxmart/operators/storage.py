@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 
 PART_COL = "part_month"
 
+# Keys up to this number take some 10 MB when they are broadcast.
+BROADCAST_KEYS = 100_000
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, each cast to its declared type."""
@@ -50,6 +53,16 @@ def rebalance_for_write(df: DataFrame, partition_col: str, order) -> DataFrame:
     return df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *order)
 
 
+def sized_keys(keys: DataFrame, rows: int | None = None) -> DataFrame:
+    """``keys`` as the smaller side of a join: many of them are sorted and merged, few may be broadcast.
+
+    Spark broadcasts what is small on disk. Stored keys take a few bytes a row there, but about a
+    hundred in the memory of the driver, which builds the broadcast. ``rows`` is their number, if known.
+    """
+    rows = keys.count() if rows is None else rows
+    return keys.hint("merge") if rows > BROADCAST_KEYS else keys
+
+
 def _writer(df: DataFrame, mode: str):
     return df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
 
@@ -159,16 +172,15 @@ def replace_keys(
     fails the write before the table changes. ``stage`` must be a fresh folder.
     """
     key_cols = replaced.columns
-    replaced = replaced.distinct()
     # The affected months: a list bounded by the calendar, not by the data.
-    months = [
-        r[0]
-        for r in replaced.select(F.trunc(F.col(day_col), "month")).distinct().collect()
-    ]
+    in_months = replaced.groupBy(F.trunc(F.col(day_col), "month")).count().collect()
+    months = [r[0] for r in in_months]
     if not months:
         return
+    replaced = replaced.distinct()
+    n_replaced = sum(r[1] for r in in_months)
     stray = F.raise_error(F.lit(f"a new row has none of the replaced keys ({', '.join(key_cols)})")).cast("boolean")
-    new_rows = new_rows.join(replaced.withColumn("_replaced", F.lit(True)), key_cols, "left")
+    new_rows = new_rows.join(sized_keys(replaced.withColumn("_replaced", F.lit(True)), n_replaced), key_cols, "left")
     new_rows = new_rows.where(F.when(F.col("_replaced"), True).otherwise(stray)).drop("_replaced")
     existing = existing_partitions(spark, path)
     touched = [m for m in months if str(m) in existing]
@@ -182,7 +194,7 @@ def replace_keys(
         .where(F.col(PART_COL).isin(touched))
         .select(*schema.names)
     )
-    kept = current.join(replaced, key_cols, "left_anti")
+    kept = current.join(sized_keys(replaced, n_replaced), key_cols, "left_anti")
     merged = conform(kept, schema).unionByName(conform(new_rows, schema))
     write_table(merged, stage, schema, day_col, order, mode="overwrite")
     staged = spark.read.schema(_stored_schema(schema)).parquet(stage)

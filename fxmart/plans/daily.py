@@ -29,6 +29,7 @@ from fxmart import schemas, session
 from fxmart.functions.quotes import BAD_NOMINAL, DUPLICATE_CODE, MALFORMED_VALUE, OVERFLOW, UNKNOWN_CODE
 from fxmart.operators import quality
 from fxmart.operators.standing import StandingTable
+from fxmart.operators.storage import sized_keys
 from fxmart.plans import documents, load, marts
 from fxmart.sources import xml
 from fxmart.sources.tables import read_table, table_path
@@ -87,18 +88,19 @@ def feed_day_outcomes(checked: load.CheckedRows, landed: DataFrame, classified:
     """One row for each feed-day landed or fetched: outcome, reason and rows_loaded.
 
     landed: the landed feed-days that were checked. classified: fetches with their ``error``.
+    All sides have a row for each feed-day, so they are merged and never broadcast.
     """
     first = F.array_min(F.transform(F.collect_set("reason"), lambda r: F.array_position(F.array(*map(F.lit, REASONS)), r)))
     rejected = checked.rejected.groupBy(*FEED_DAY).agg(F.get(F.array(*map(F.lit, REASONS)), first - 1).alias("reason"))
     rows = checked.counts.select(*FEED_DAY, quality.code_rows().alias("rows"))
-    landed = landed.join(rejected, FEED_DAY, "left").join(rows, FEED_DAY, "left")
+    landed = landed.join(rejected.hint("merge"), FEED_DAY, "left").join(rows.hint("merge"), FEED_DAY, "left")
     loaded = F.col("reason").isNull()
     landed = landed.select(
         *FEED_DAY, F.when(loaded, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"), "reason",
         F.when(loaded, F.coalesce("rows", F.lit(0))).otherwise(F.lit(0)).alias("rows_loaded"),
     )
     latest = classified.groupBy(*FEED_DAY).agg(F.max_by("error", F.struct("fetched_at", "doc_id")).alias("reason"))
-    missing = latest.join(landed.select(*FEED_DAY), FEED_DAY, "left_anti")
+    missing = latest.join(landed.select(*FEED_DAY).hint("merge"), FEED_DAY, "left_anti")
     missing = missing.select(*FEED_DAY, F.lit("not_landed").alias("outcome"), "reason", F.lit(0).cast("long").alias("rows_loaded"))
     return landed.unionByName(missing)
 
@@ -129,7 +131,7 @@ def load_documents(tables: DailyTables, docs: DataFrame, currencies: DataFrame,
     landed = tables.landing.read()
     if not all_landed:
         first, last = parsed.agg(F.min("date"), F.max("date")).first()
-        landed = tables.landing.read(first, last).join(chosen.select(*FEED_DAY), FEED_DAY, "left_semi")
+        landed = tables.landing.read(first, last).join(sized_keys(chosen.select(*FEED_DAY)), FEED_DAY, "left_semi")
     checked = load.check_landed(spark, landed, work, at, currencies)
     tables.rates.replace_keys(checked.rows, checked.replaced)
     return Load(parsed, landed, checked, work)
@@ -142,7 +144,7 @@ def report_load(tables: DailyTables, done: Load) -> None:
     outcomes = tables.rates.spark.read.parquet(f"{done.work}/outcomes")
     errors = done.parsed.where(F.col("error").isNotNull()).select("doc_id", *FEED_DAY, "http_status", "error")
     tables.unlandable.replace_keys(errors, done.parsed.select(*FEED_DAY))
-    rejected = done.landed.join(outcomes.where("outcome = 'rejected'").select(*FEED_DAY), FEED_DAY, "left_semi")
+    rejected = done.landed.join(sized_keys(outcomes.where("outcome = 'rejected'").select(*FEED_DAY)), FEED_DAY, "left_semi")
     tables.faulty_quotes.replace_keys(quality.quarantine(rejected, unlisted=done.checked.unlisted), outcomes.select(*FEED_DAY))
     # Last, since an outcome says that a feed-day is done.
     tables.outcomes.replace_keys(outcomes, outcomes.select(*FEED_DAY))

@@ -101,7 +101,7 @@ def check_landed(spark: SparkSession, raw: DataFrame, work: str, at=None, curren
     quality.day_counts(flagged).write.parquet(f"{work}/day_counts")
     counts = spark.read.parquet(f"{work}/day_counts")
     quality.failing_days(counts, unlisted=unlisted).write.parquet(f"{work}/failing")
-    failing = spark.read.parquet(f"{work}/failing")
+    failing = storage.sized_keys(spark.read.parquet(f"{work}/failing"))
     days = raw.select("feed_id", "date").distinct()
     replaced = days.join(failing, ["feed_id", "date"], "left_anti").select("feed_id", F.col("date").alias("rate_date"))
     replaced.write.parquet(f"{work}/replaced")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from test_documents import classify, latest_landable
 
 from fxmart.operators.windows import latest_version
-from fxmart.plans import daily, marts
-from fxmart.schemas import VOLATILITY_KEY
+from fxmart.plans import daily, load, marts
+from fxmart.schemas import RAW_QUOTES, VOLATILITY_KEY
 from fxmart.sources import http
 from fxmart.sources.tables import read_table
 
@@ -132,3 +132,15 @@ def test_fetch_resumes_where_it_stopped(spark, tmp_path):
     daily.fetch_open(log, requests, fetch, day, slices=4)
     assert sorted(f for part in asked for f in part) == list(range(12))
     assert sorted(r.feed_id for r in log.read().collect()) == list(range(12))
+
+
+def test_report_does_not_broadcast_feed_days(spark, tmp_path):
+    """The report joins tables that have a row for every feed-day; they are small on disk only."""
+    quote = (1, START, "840", "USD", "1", "US Dollar", "75,5", dt.datetime(2026, 12, 28, 9))
+    spark.createDataFrame([quote], RAW_QUOTES).write.parquet(str(tmp_path / "landed"))
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    fetches = spark.createDataFrame([(1, 2, START, quote[-1], "failed")], "doc_id long, feed_id long, date date, fetched_at timestamp, error string")
+    checked = load.check_landed(spark, landed, str(tmp_path / "work"))
+    report = daily.feed_day_outcomes(checked, landed.select("feed_id", "date").distinct(), fetches)
+    assert "BroadcastHashJoin" not in report._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in report.collect()} == {(1, START, "loaded", None, 1), (2, START, "not_landed", "failed", 0)}

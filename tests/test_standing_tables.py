@@ -121,3 +121,15 @@ def test_compaction_keeps_one_row_per_key_in_files_of_few_series(spark, sf001, t
     feeds = [r.feed_id for r in mart.read().select("feed_id").distinct().collect()]
     assert len(bounds) >= 6
     assert sum(b.low <= f <= b.high for b in bounds for f in feeds) <= len(bounds) + len(feeds)
+
+
+def test_many_replaced_keys_are_not_broadcast(spark, table, tmp_path, monkeypatch):
+    """Stored keys are small on disk, so Spark would broadcast any number of them."""
+    spark.range(150_000).select(F.col("id").alias("feed_id"), F.lit(DAYS[0]).alias("date")).write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    table.append(rows(spark, [(1, DAYS[0]), (-1, DAYS[0])], "old"))
+    written, write = [], StandingTable._write
+    monkeypatch.setattr(StandingTable, "_write", lambda self, df, **how: written.append(df) or write(self, df, **how))
+    table.replace_keys(rows(spark, [(2, DAYS[0])], "new"), keys)
+    assert "BroadcastHashJoin" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert content(table.read()) == {(-1, DAYS[0]): "old", (2, DAYS[0]): "new"}
