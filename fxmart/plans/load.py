@@ -178,17 +178,31 @@ def load_day_job(spark: SparkSession, root: str, day="2025-03-12", at=None) -> D
 # -------------------------------------------------------------- mart refresh
 
 
-def affected_rows(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
-    """(feed_id, char_code, rate_date) of the rows a change can affect.
+def with_affected(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
+    """Add ``affected``: whether a change of the ``changed`` feed-days can affect the row.
 
     A changed feed-day alters its own row (or removes it) and, through the
     previous-row return and the trailing frames, the ``reach - 1`` rows after
-    it in each series of that feed. A marker is placed on every changed day of
-    every series of the feed, and a row is affected when it is among the
-    first rows from the last marker on.
+    it in each series of that feed. Each row gets its feed's last change up to its
+    day; where that lies after the row before it, the rows that follow are affected.
+    The rows are dealt out by feed once, which serves the windows over its series too.
     """
-    series = rows.select("feed_id", "char_code").distinct()
-    return rows_after(rows, series.join(changed, "feed_id"), reach)
+    marks = changed.select("feed_id", "rate_date", F.lit(True).alias("_mark"))
+    points = rows.withColumn("_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    feed, series = (Window.partitionBy(*by).orderBy("rate_date") for by in (["feed_id"], ["feed_id", "char_code"]))
+    change, before = F.col("_change"), F.col("_before")
+    points = points.withColumn("_change", F.max(F.when(F.col("_mark"), F.col("rate_date"))).over(feed)).where(~F.col("_mark"))
+    points = points.withColumn("_before", F.lag("rate_date").over(series)).withColumn("_place", F.rank().over(series))
+    # A changed day without a row of its own reaches as many rows after it, but not one more.
+    last = F.col("_place") + (reach - 1) - (change < F.col("rate_date")).cast("int")
+    points = points.withColumn("_last", F.when(before.isNull() | (change > before), last))
+    affected = F.coalesce(F.col("_place") <= F.max("_last").over(series), F.lit(False))
+    return points.select(*rows.columns, affected.alias("affected"))
+
+
+def affected_rows(rows: DataFrame, changed: DataFrame, reach: int) -> DataFrame:
+    """(feed_id, char_code, rate_date) of the rows a change can affect, see ``with_affected``."""
+    return with_affected(rows, changed, reach).where("affected").select("feed_id", "char_code", "rate_date")
 
 
 def rows_after(rows: DataFrame, marks: DataFrame, reach: int) -> DataFrame:
@@ -271,32 +285,27 @@ def refresh_volatility(
         .where(F.col("back") <= n)
         .drop("back")
     )
-    zone = series.where(F.col("rate_date") >= F.col("since")).drop("since")
+    zone = series.where(F.col("rate_date") >= F.col("since"))
     # the rows the refresh works on, read from rates once
     input_path = f"{work}/volatility_input"
-    context.drop("since").withColumn("in_zone", F.lit(False)).unionByName(
-        zone.withColumn("in_zone", F.lit(True))
-    ).write.parquet(input_path)
+    rows = context.unionByName(zone).select("feed_id", "char_code", "rate_date", "rate_per_unit")
+    with_affected(rows, changed, n + 1).write.parquet(input_path)
     rows = spark.read.parquet(input_path)
-    affected_path = f"{work}/volatility_affected"
-    affected_rows(rows.where(F.col("in_zone")), changed, n + 1).write.parquet(affected_path)
-    affected = spark.read.parquet(affected_path).withColumnRenamed("char_code", "currency_code")
-    recomputed = marts.volatility(rows.drop("in_zone"), at, n)
-    recomputed = recomputed.join(affected, schemas.VOLATILITY_KEY, "left_semi")
-    # written once: both the replaced keys and the new rows are read from this copy
+    recomputed = marts.volatility(rows, at, n, keep=["affected"]).where("affected").drop("affected")
+    # written once: both the check of its keys and the new rows are read from this copy
     recomputed_path = f"{work}/volatility_rows"
     recomputed.write.parquet(recomputed_path)
     recomputed = spark.read.schema(schemas.VOLATILITY).parquet(recomputed_path)
-    keys = affected.select(*schemas.VOLATILITY_KEY)
+    keys = rows.where("affected").withColumnRenamed("char_code", "currency_code").select(*schemas.VOLATILITY_KEY)
     if storage.table_exists(spark, mart_path):
         removed = (
             storage.read_table(spark, mart_path, schemas.VOLATILITY)
-            .join(changed, ["feed_id", "rate_date"], "left_semi")
+            .join(storage.sized_keys(changed), ["feed_id", "rate_date"], "left_semi")
             .select(*schemas.VOLATILITY_KEY)
         )
         keys = keys.unionByName(removed)
     keys_path = f"{work}/volatility_keys"
-    keys.distinct().write.parquet(keys_path)
+    keys.write.parquet(keys_path)
     storage.replace_keys(
         spark,
         mart_path,
