@@ -177,16 +177,16 @@ def replace_keys(
     months = [r[0] for r in in_months]
     if not months:
         return
-    replaced = replaced.distinct()
-    n_replaced = sum(r[1] for r in in_months)
-    stray = F.raise_error(F.lit(f"a new row has none of the replaced keys ({', '.join(key_cols)})")).cast("boolean")
-    new_rows = new_rows.join(sized_keys(replaced.withColumn("_replaced", F.lit(True)), n_replaced), key_cols, "left")
-    new_rows = new_rows.where(F.when(F.col("_replaced"), True).otherwise(stray)).drop("_replaced")
+    replaced = sized_keys(replaced, sum(r[1] for r in in_months))
+    if not new_rows.select(*key_cols).join(replaced, key_cols, "left_anti").isEmpty():
+        raise ValueError(f"a new row has none of the replaced keys ({', '.join(key_cols)})")
     existing = existing_partitions(spark, path)
     touched = [m for m in months if str(m) in existing]
+    in_touched = F.trunc(F.col(day_col), "month").isin(touched)
+    if len(touched) < len(months):
+        # These months hold no rows yet: nothing is read back, so they are written in place.
+        write_table(new_rows.where(~in_touched) if touched else new_rows, path, schema, day_col, order, mode="overwrite")
     if not touched:
-        # No affected month holds rows yet: nothing is read back, so write in place.
-        write_table(new_rows, path, schema, day_col, order, mode="overwrite")
         return
     current = (
         spark.read.schema(_stored_schema(schema))
@@ -194,8 +194,8 @@ def replace_keys(
         .where(F.col(PART_COL).isin(touched))
         .select(*schema.names)
     )
-    kept = current.join(sized_keys(replaced, n_replaced), key_cols, "left_anti")
-    merged = conform(kept, schema).unionByName(conform(new_rows, schema))
+    kept = current.join(replaced, key_cols, "left_anti")
+    merged = conform(kept, schema).unionByName(conform(new_rows.where(in_touched), schema))
     write_table(merged, stage, schema, day_col, order, mode="overwrite")
     staged = spark.read.schema(_stored_schema(schema)).parquet(stage)
     present = {str(r[0]) for r in staged.select(PART_COL).distinct().collect()}

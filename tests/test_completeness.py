@@ -103,3 +103,17 @@ def test_every_new_day_is_scored_or_explained(spark, sf001):
     scored = anomaly_model.learned_anomalies(rates)
     assert scored.count() == rates.where("rate_date >= '2024-01-01'").count()
     assert scored.where(F.col("score").isNull() == F.col("reason").isNull()).isEmpty()
+
+
+def test_many_replaced_keys_are_not_broadcast(spark, monkeypatch):
+    """Stored keys are small on disk, so Spark would broadcast any number of them."""
+    work = session.work_dir(spark, "many_keys")
+    row = spark.createDataFrame([(1, DAY, "USD", 1, Decimal(80), Decimal(80), LANDED)], schemas.RATES)
+    storage.write_table(row, f"{work}/rates", schemas.RATES, "rate_date", load.RATES_ORDER)
+    spark.range(150_000).select(F.col("id").alias("feed_id"), F.lit(DAY).alias("rate_date")).write.parquet(f"{work}/keys")
+    written, write = [], storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda df, *args, **how: written.append(df) or write(df, *args, **how))
+    keys = spark.read.parquet(f"{work}/keys")
+    storage.replace_keys(spark, f"{work}/rates", schemas.RATES, "rate_date", load.RATES_ORDER, row.where("false"), keys, f"{work}/stage")
+    assert "BroadcastHashJoin" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert load.read_rates(spark, f"{work}/rates").isEmpty()
