@@ -102,19 +102,21 @@ def nominal_changes_job(spark: SparkSession, root: str) -> DataFrame:
 def feed_coverage(feeds: DataFrame, raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Per registered feed: landed rows, days, first and last day, codes, and loaded days.
 
-    Raw rows are first reduced to one row per (feed, day, code) by a partial
-    aggregate, so the distinct counts run over that small set.
+    Raw rows are reduced to one row per feed and day, and to one per feed and code.
+    Each is a small part of the rows, unlike the combinations of day and code.
     """
-    cells = raw.groupBy("feed_id", "date", "CharCode").agg(F.count(F.lit(1)).alias("n"))
-    landed = cells.groupBy("feed_id").agg(
+    days = raw.groupBy("feed_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    landed = days.groupBy("feed_id").agg(
         F.sum("n").alias("raw_rows"),
-        F.count_distinct("date").alias("raw_days"),
+        F.count("date").alias("raw_days"),
         F.min("date").alias("first_raw_date"),
         F.max("date").alias("last_raw_date"),
-        F.count_distinct("CharCode").alias("codes"),
     )
+    quoted = raw.select("feed_id", "CharCode").distinct().groupBy("feed_id").agg(F.count("CharCode").alias("codes"))
     loaded = rates.groupBy("feed_id").agg(F.count_distinct("rate_date").alias("rates_days"))
-    out = feeds.select("feed_id").join(landed, "feed_id", "left").join(loaded, "feed_id", "left")
+    out = feeds.select("feed_id")
+    for part in (landed, quoted, loaded):
+        out = out.join(part, "feed_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "feed_id",
