@@ -51,22 +51,28 @@ def flag_kept(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     )
 
 
+def _n(cond):
+    """The number of rows in a group for which ``cond`` holds."""
+    return F.coalesce(F.sum(cond.cast("long")), F.lit(0).cast("long"))
+
+
+def _code_counts(codes=KEPT_CODES):
+    """The rows of each kept code in a group: one counter per code, so codes need no groups of their own."""
+    return F.array(*[F.struct(F.lit(c).alias("code"), _n(F.col("CharCode") == c).alias("rows")) for c in codes])
+
+
 def day_counts(flagged: DataFrame, codes=KEPT_CODES, by=FEED_DAY) -> DataFrame:
     """Per feed-day: rows with each value or nominal problem, and ``codes``, the rows of each kept code.
 
     A plain grouped aggregate with one counter per code, combined map-side, so its
     shuffle carries one row per feed-day and task, however many rows a feed-day has.
     """
-
-    def n(cond):
-        return F.coalesce(F.sum(cond.cast("long")), F.lit(0).cast("long"))
-
     return flagged.groupBy(*by).agg(
-        n(F.col("value_problem") == MALFORMED_VALUE).alias("malformed"),
-        n(F.col("value_problem") == OVERFLOW).alias("overflow"),
-        n(F.col("nominal_problem").isNotNull()).alias("bad_nominal"),
-        n(F.col("value_problem").isNotNull() | F.col("nominal_problem").isNotNull()).alias("problem_rows"),
-        F.array(*[F.struct(F.lit(c).alias("code"), n(F.col("CharCode") == c).alias("rows")) for c in codes]).alias("codes"),
+        _n(F.col("value_problem") == MALFORMED_VALUE).alias("malformed"),
+        _n(F.col("value_problem") == OVERFLOW).alias("overflow"),
+        _n(F.col("nominal_problem").isNotNull()).alias("bad_nominal"),
+        _n(F.col("value_problem").isNotNull() | F.col("nominal_problem").isNotNull()).alias("problem_rows"),
+        _code_counts(codes).alias("codes"),
     )
 
 
@@ -155,12 +161,18 @@ def quarantine(raw: DataFrame, codes=KEPT_CODES, unlisted=()) -> DataFrame:
 
 
 def quote_key_violations(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
-    """(feed_id, date, code) groups of kept rows held by more than one row."""
+    """(feed_id, date, code) groups of kept rows held by more than one row.
+
+    Repeated codes are rare: counters per feed-day find them, and only their rows are grouped by value.
+    """
+    kept = raw.where(is_kept("CharCode", codes)).select(*FEED_DAY, F.col("CharCode").alias("char_code"), "Value")
+    counts = raw.where(is_kept("CharCode", codes)).groupBy(*FEED_DAY).agg(_code_counts(codes).alias("codes"))
+    repeated = counts.select(*FEED_DAY, F.inline(_repeated())).toDF("_feed", "_day", "_code", "rows")
+    same_key = [F.col("feed_id").eqNullSafe(F.col("_feed")), F.col("date").eqNullSafe(F.col("_day")), F.col("char_code") == F.col("_code")]
     return (
-        raw.where(is_kept("CharCode", codes))
-        .groupBy("feed_id", "date", F.col("CharCode").alias("char_code"))
+        kept.join(repeated, same_key, "left_semi")
+        .groupBy(*FEED_DAY, "char_code")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("Value").alias("distinct_values"))
-        .where(F.col("rows") > 1)
     )
 
 
@@ -202,9 +214,9 @@ def feed_day_quality(raw: DataFrame, currencies: DataFrame, codes=KEPT_CODES) ->
     """Profile of every landed feed-day and whether it can be loaded.
 
     Rows are flagged in place (the orphan test is a broadcast join against the
-    dimension), then counted per (feed, day, code) and summed per feed-day.
-    Both are grouped aggregates combined map-side before their shuffles, so
-    repeated rows and a feed-day holding a large share of the rows are
+    dimension), then counted per feed-day, with a counter for each kept code.
+    The counts are combined map-side, so a task holds one group per feed-day,
+    and repeated rows or a feed-day holding a large share of the rows are
     reduced before anything moves.
     """
     rows = with_orphan_flag(raw.select(*FEED_DAY, "CharCode", "Nominal", "Value"), currencies)
@@ -217,23 +229,13 @@ def feed_day_quality(raw: DataFrame, currencies: DataFrame, codes=KEPT_CODES) ->
             F.coalesce(value_problem("Value"), nominal_problem("Nominal")).isNotNull(),
         ).otherwise(F.lit(False)),
     )
-    per_code = rows.groupBy(*FEED_DAY, "CharCode").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("kept").cast("long")).alias("kept_rows"),
-        F.sum((F.col("kept") & F.col("Value").isNull()).cast("long")).alias("null_values"),
-        F.sum(F.col("problem").cast("long")).alias("problem_rows"),
-        F.sum(F.col("is_orphan").cast("long")).alias("orphan_rows"),
-    )
-    per_code = per_code.withColumn(
-        "repeated_rows", F.when(F.col("kept_rows") > 1, F.col("kept_rows")).otherwise(F.lit(0))
-    )
-    per_day = per_code.groupBy(*FEED_DAY).agg(
-        F.sum("n").alias("rows"),
-        F.sum("kept_rows").alias("kept_rows"),
-        F.sum("null_values").alias("null_values"),
-        F.sum("problem_rows").alias("problem_rows"),
-        F.sum("repeated_rows").cast("long").alias("repeated_rows"),
-        F.sum("orphan_rows").alias("orphan_rows"),
+    per_day = rows.groupBy(*FEED_DAY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        _n(F.col("kept")).alias("kept_rows"),
+        _n(F.col("kept") & F.col("Value").isNull()).alias("null_values"),
+        _n(F.col("problem")).alias("problem_rows"),
+        code_rows(F.filter(_code_counts(codes), lambda c: c["rows"] > 1)).alias("repeated_rows"),
+        _n(F.col("is_orphan")).alias("orphan_rows"),
     )
     return per_day.withColumn(
         "loadable", (F.col("problem_rows") == 0) & (F.col("repeated_rows") == 0)

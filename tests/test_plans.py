@@ -2,11 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from fxmart.operators import quality
-from fxmart.plans import load, marts
+from fxmart.plans import load, marts, reports
 from fxmart.sources.tables import read_raw, read_table
 
 
@@ -89,3 +90,16 @@ def test_feed_day_quality_aggregates_before_each_shuffle(spark, root):
     assert count(p, "Exchange") - count(p, "BroadcastExchange") == 3
     assert "REPARTITION_BY_COL" not in p
     assert count(p, "HashAggregate") == 6
+
+
+def test_reports_hold_no_group_for_each_code_of_a_day(spark, root):
+    """Such groups are nearly as many as the rows, and a task keeps its groups in memory."""
+    raw, currencies = read_table(spark, root, "raw_quotes"), read_table(spark, root, "currencies")
+    coverage = reports.feed_coverage(read_table(spark, root, "feeds"), raw, read_table(spark, root, "rates"))
+    for report in (coverage, quality.feed_day_quality(raw, currencies)):
+        assert not re.search(r"Aggregate \[feed_id#\w+, date#\w+, CharCode#", report._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_only_repeated_keys_are_grouped_by_value(spark, root):
+    violations = quality.quote_key_violations(read_table(spark, root, "raw_quotes"))
+    assert "Join LeftSemi" in violations._jdf.queryExecution().optimizedPlan().toString()
