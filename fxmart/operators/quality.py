@@ -114,11 +114,11 @@ def kept_quotes(raw: DataFrame, codes=KEPT_CODES, unlisted=()) -> DataFrame:
 
     ``problem`` is the first of 'malformed_value', 'overflow', 'bad_nominal',
     'duplicate_code', 'unknown_code' (one of ``unlisted``) that applies. Repeated codes come from the pre-aggregated
-    counts and are joined back; they are rare, so that side is small.
+    counts and are joined back; they are rare, so they fit a hash table and no task has to sort all its rows.
     """
     flagged = flag_kept(raw, codes)
     repeated = day_counts(flagged, codes).select(*FEED_DAY, F.inline(_repeated())).toDF(*FEED_DAY, "CharCode", "code_rows")
-    rows = flagged.join(repeated, [*FEED_DAY, "CharCode"], "left").withColumn(
+    rows = flagged.join(repeated.hint("shuffle_hash"), [*FEED_DAY, "CharCode"], "left").withColumn(
         "code_rows", F.coalesce(F.col("code_rows"), F.lit(1).cast("long"))
     )
     return rows.withColumn(
@@ -163,16 +163,21 @@ def quarantine(raw: DataFrame, codes=KEPT_CODES, unlisted=()) -> DataFrame:
 def quote_key_violations(raw: DataFrame, codes=KEPT_CODES) -> DataFrame:
     """(feed_id, date, code) groups of kept rows held by more than one row.
 
-    Repeated codes are rare: counters per feed-day find them, and only their rows are grouped by value.
+    Repeated keys are rare, so only the weeks of a series that have any are grouped by day and value.
+    A week has some if it has more rows than different days: a count and a bit for each day show it.
+    Weeks are told apart by a hash. If two share one, both may be grouped for nothing, but none is missed.
+    The join looks these weeks up in a hash table, so no task has to sort all its rows.
     """
     kept = raw.where(is_kept("CharCode", codes)).select(*FEED_DAY, F.col("CharCode").alias("char_code"), "Value")
-    counts = raw.where(is_kept("CharCode", codes)).groupBy(*FEED_DAY).agg(_code_counts(codes).alias("codes"))
-    repeated = counts.select(*FEED_DAY, F.inline(_repeated())).toDF("_feed", "_day", "_code", "rows")
-    same_key = [F.col("feed_id").eqNullSafe(F.col("_feed")), F.col("date").eqNullSafe(F.col("_day")), F.col("char_code") == F.col("_code")]
+    week = F.xxhash64("feed_id", F.trunc("date", "week"), "char_code")
+    day = F.call_function("shiftleft", F.lit(1), F.coalesce(F.weekday("date"), F.lit(0)))
+    weeks = kept.groupBy(week.alias("_week")).agg(F.count(F.lit(1)).alias("_rows"), F.bit_or(day).alias("_days"))
+    repeated = weeks.where(F.col("_rows") > F.bit_count("_days")).select("_week")
     return (
-        kept.join(repeated, same_key, "left_semi")
+        kept.join(repeated.hint("shuffle_hash"), week == F.col("_week"), "left_semi")
         .groupBy(*FEED_DAY, "char_code")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("Value").alias("distinct_values"))
+        .where(F.col("rows") > 1)
     )
 
 

@@ -103,3 +103,16 @@ def test_reports_hold_no_group_for_each_code_of_a_day(spark, root):
 def test_only_repeated_keys_are_grouped_by_value(spark, root):
     violations = quality.quote_key_violations(read_table(spark, root, "raw_quotes"))
     assert "Join LeftSemi" in violations._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_not_sorted_to_find_repeated_keys(spark, root):
+    """A sort holds all rows of a task; the repeated keys are few, even where they are too many to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = read_table(spark, root, "raw_quotes")
+        for found in (quality.quote_key_violations(raw), quality.quarantine(raw)):
+            p = plan(found)
+            assert count(p, "ShuffledHashJoin") == 1 and "Sort" not in p
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

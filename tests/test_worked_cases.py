@@ -59,6 +59,30 @@ def test_normalisation_cases(spark):
     }
 
 
+def test_key_violation_cases(spark):
+    raw = raw_rows(spark, [
+        (1, "2026-06-01", "USD", "1", "80,0000"),
+        (1, "2026-06-01", "USD", "1", "80,0000"),
+        (1, "2026-06-02", "USD", "1", "81,0000"),
+        (1, "2026-06-07", "USD", "1", "82,0000"),
+        (1, "2026-06-07", "USD", "1", "83,0000"),
+        (1, "2026-06-07", "USD", "1", None),
+        (1, "2026-06-08", "USD", "1", "84,0000"),
+        (1, "2026-06-01", "EUR", "1", "90,0000"),
+        (2, "2026-06-01", "USD", "1", "80,0000"),
+        (3, "1969-12-31", "TRY", "1", None),
+        (3, "1969-12-31", "TRY", "1", None),
+        (4, "2026-06-01", "AUD", "1", "50,0000"),
+        (4, "2026-06-01", "AUD", "1", "50,0000"),
+    ])
+    got = {(r.feed_id, str(r.date), r.char_code): (r.rows, r.distinct_values) for r in quality.quote_key_violations(raw).collect()}
+    assert got == {
+        (1, "2026-06-01", "USD"): (2, 1),
+        (1, "2026-06-07", "USD"): (3, 2),
+        (3, "1969-12-31", "TRY"): (2, 0),
+    }
+
+
 def test_weekly_cases(spark):
     usd = [("2026-06-01", 80), ("2026-06-03", 82.5), ("2026-06-05", 79), ("2026-06-07", 81), ("2026-06-08", 83)]
     rates = (
