@@ -86,10 +86,10 @@ def test_cross_rates_shuffle_once(spark, root):
 
 def test_feed_day_quality_aggregates_before_each_shuffle(spark, root):
     p = plan(quality.feed_day_quality(read_table(spark, root, "raw_quotes"), read_table(spark, root, "currencies")))
-    # per (feed, day, code), then per feed-day, each combined map-side; a third one dedupes the dimension
-    assert count(p, "Exchange") - count(p, "BroadcastExchange") == 3
+    # per feed-day, combined map-side; a second one dedupes the dimension
+    assert count(p, "Exchange") - count(p, "BroadcastExchange") == 2
     assert "REPARTITION_BY_COL" not in p
-    assert count(p, "HashAggregate") == 6
+    assert count(p, "HashAggregate") == 4
 
 
 def test_reports_hold_no_group_for_each_code_of_a_day(spark, root):
